@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gustline.config import RAW_FIELDS
 from gustline.functions.numbers import is_whole
 from gustline.operators import ingest
+from gustline.operators.joins import bounded_side
 from gustline.operators.lookups import MeasureSpec, measure_specs
 from gustline.plans.store import Store
 from gustline.session import checkpoint_root
@@ -38,6 +39,7 @@ class RawStages:
     calibrations: DataFrame
     year: int | None = None
     records: DataFrame | None = None  # the year's de-duplicated records, when already materialised
+    only_keys: DataFrame | None = None  # raw key values (x1, x2[, x3]) to keep; every record when None
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -45,7 +47,16 @@ class RawStages:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return ingest.dedup_exact(self.parsed)
+        """Distinct records; limited to ``only_keys`` before the shuffle when given.
+
+        Every later stage groups or matches on keys that include station,
+        year and day, so keeping only some station-days (or station-years)
+        right after parsing gives exactly their rows of the full run.
+        """
+        parsed = self.parsed
+        if self.only_keys is not None:
+            parsed = parsed.join(bounded_side(self.only_keys), self.only_keys.columns, "left_semi")
+        return ingest.dedup_exact(parsed)
 
     @cached_property
     def in_year(self) -> DataFrame:
@@ -96,8 +107,8 @@ class RawStages:
         return ingest.hourly_columns(self.on_the_hour)
 
 
-def raw_stages(tables: TableSet, year: int | None) -> RawStages:
-    return RawStages(tables.logger_lines, tables.calibrations, year)
+def raw_stages(tables: TableSet, year: int | None, only_keys: DataFrame | None = None) -> RawStages:
+    return RawStages(tables.logger_lines, tables.calibrations, year, only_keys=only_keys)
 
 
 def _int_key(c: str):
