@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import RAW_FIELDS
+from gustline.functions.calendar import date_from_day_of_year
 from gustline.functions.numbers import is_whole
 from gustline.operators import ingest
 from gustline.operators.joins import bounded_side
@@ -430,6 +431,42 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, year: int = DEFAULT_Y
     return stage_counts(raw_stages(TableSet(spark, tables_dir), year))
 
 
+def layout_mismatches(parsed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Hourly lines whose field count disagrees with the station's record layout on their date.
+
+    A 27-field line is a mismatch before the station's switch day (or at a
+    station that never switched, or an unknown one); a 28-field line after
+    it. On the switch day both layouts are accepted. Lines whose station, year
+    or day is not whole, or whose date does not exist, are left out.
+    """
+    keys_ok = is_whole(F.col("x1")) & is_whole(F.col("x2")) & is_whole(F.col("x3"))
+    hourly = parsed.where(F.col("field_count").isin(27, 28) & keys_ok).select(
+        "line_id",
+        F.col("x1").try_cast("bigint").alias("sta"),
+        date_from_day_of_year(F.col("x2").try_cast("int"), F.col("x3").try_cast("int")).alias("date"),
+        "field_count",
+    ).where(F.col("date").isNotNull())
+    layouts = stations.select(F.col("station_id").alias("sta"), "short_layout_since")
+    since = F.col("short_layout_since")
+    mismatch = F.when(
+        F.col("field_count") == 27, since.isNull() | (F.col("date") < since)
+    ).otherwise(F.col("date") > since)
+    return (
+        hourly.join(bounded_side(layouts), "sta", "left")
+        .where(F.coalesce(mismatch, F.lit(False)))
+        .select("line_id", "sta", "date", "field_count", "short_layout_since")
+    )
+
+
+def layout_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly lines whose field count disagrees with the station's layout; written to a quarantine table."""
+    tables = TableSet(spark, tables_dir)
+    store = Store.for_tables(spark, tables_dir)
+    path = store.path("quarantine_layout_mismatch")
+    write_quarantine(layout_mismatches(ingest.parse_logger_lines(tables.logger_lines), tables.stations), path)
+    return spark.read.parquet(path)
+
+
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose shape or key fields cannot be read; written to a quarantine table."""
     store = Store.for_tables(spark, tables_dir)
