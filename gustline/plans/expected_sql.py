@@ -346,6 +346,9 @@ def _statements() -> dict[str, str]:
         "JOIN precip p ON p.sta = w.sta AND year(p.date) = year(w.as_of) AND month(p.date) >= month(w.as_of) "
         "WHERE w.kind = 'precip'",
     )
+    out["stream_ingest_hourly"] = _with(None, "SELECT * FROM hourly_raw")
+    out["stream_daily_weather"] = out["daily_weather"]
+    out["stream_high_wind_alerts"] = out["high_wind_days"]
     return out
 
 

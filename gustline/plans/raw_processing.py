@@ -280,7 +280,8 @@ def rejected_rows(stages: RawStages) -> DataFrame:
     )
 
 
-def _hourly_order(df: DataFrame) -> DataFrame:
+def hourly_order(df: DataFrame) -> DataFrame:
+    """Hourly table columns in their fixed order: keys first, then the 24 measures."""
     return df.select("sta", "year", "day", "time", *[c for c in df.columns if c not in ("sta", "year", "day", "time")])
 
 
@@ -352,7 +353,7 @@ def process_raw_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_Y
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     run_raw_processing(tables, store, year)
-    return _hourly_order(_read_years(store, "hourly_raw", year))
+    return hourly_order(_read_years(store, "hourly_raw", year))
 
 
 def missing_value_log(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

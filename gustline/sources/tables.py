@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gustline.session import tune_for_wide_records
 
 LOGGER_LINE_COLUMNS = ("line_id", "file_name", "line_no", "fetched_at", "line")
+LOGGER_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, fetched_at timestamp_ntz, line string"
 
 
 @dataclass
