@@ -37,6 +37,20 @@ HOURLY_KEY = ("x1", "x2", "x3", "x4")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
+def spread_small_scan(lines: DataFrame) -> DataFrame:
+    """Spread the lines over the cluster's cores when the scan gives fewer splits than cores.
+
+    Parsing is the most expensive per-row step. A landing table stored as one
+    or a few large files scans as a handful of tasks; a round-robin
+    repartition then lets every core parse. A large table already scans as
+    many splits and is left alone, so no shuffle is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_logger_lines(lines: DataFrame) -> DataFrame:
     """Split each raw line at every comma into 28 positional DOUBLE fields ``x1..x28``.
 
@@ -46,7 +60,7 @@ def parse_logger_lines(lines: DataFrame) -> DataFrame:
     null ``x6..x28``. Each field is trimmed and must be a finite number;
     anything else is null.
     """
-    split = lines.select(
+    split = spread_small_scan(lines).select(
         "line_id", "file_name", "fetched_at", F.split(F.col("line"), ",", -1).alias("fields")
     )
     texts = split.select(
@@ -89,6 +103,22 @@ def in_year(records: DataFrame, year: int | None) -> DataFrame:
     return records.where(F.col("x2") == F.lit(float(year)))
 
 
+def lines_of_year(lines: DataFrame, year: int | None) -> DataFrame:
+    """Raw lines whose year field parses to ``year`` (any whole year when None), tested before the full parse.
+
+    Only the second field is cut out and read, by the same number rule as the
+    full parse, so the test is cheap and exact: every record it keeps has
+    ``x2`` equal to the year, and every record it drops has not. Filtering the
+    raw lines keeps the year test out of the 28-field parse, where the
+    optimizer would otherwise repeat the parse for each use of the year.
+    """
+    second = F.try_element_at(F.split(F.col("line"), ",", 3), F.lit(2))
+    x2 = finite_or_null(parse_number(second))
+    if year is None:
+        return lines.where(year_value_ok(x2))
+    return lines.where(x2 == F.lit(float(year)))
+
+
 def is_rain_shape(prefix: str = "") -> Column:
     """A rain record: every field after the fifth is null."""
     return F.coalesce(*[F.col(prefix + c) for c in RAIN_ONLY_NULL_FIELDS]).isNull()

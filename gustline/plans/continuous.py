@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from gustline.config import HIGH_WIND_MPH, HOURLY_KEY_COLUMNS
 from gustline.plans.raw_processing import RawStages, hourly_order
 from gustline.plans.store import Store
+from gustline.session import materialize
 from gustline.sources.sinks import write_by_year
 from gustline.sources.tables import TableSet
 from gustline.streaming.ingest import read_alerts, read_daily, read_hourly, start_hourly_ingest
@@ -32,7 +33,7 @@ def merge_new_station_hours(store_path: str, new_rows: DataFrame) -> None:
     except AnalysisException:  # no stored table yet: the first merge creates it
         write_by_year(new_rows, store_path)
         return
-    fresh = new_rows.join(stored, list(HOURLY_KEY_COLUMNS), "left_anti").checkpoint(eager=True)
+    fresh = materialize(new_rows.join(stored, list(HOURLY_KEY_COLUMNS), "left_anti"), "merge")
     fresh.write.mode("append").partitionBy("year").parquet(store_path)
 
 

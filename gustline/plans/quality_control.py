@@ -19,6 +19,7 @@ from gustline.operators import aggregates, quality
 from gustline.operators.lookups import measure_specs
 from gustline.plans.raw_processing import DEFAULT_YEAR, _read_years, raw_stages, run_raw_processing
 from gustline.plans.store import Store
+from gustline.session import materialize
 from gustline.sources.sinks import write_by_year, write_table, write_text_export
 from gustline.sources.tables import TableSet
 
@@ -42,7 +43,7 @@ def run_quality_control(tables: TableSet, store: Store, year: int | None) -> Non
     """
     specs = measure_specs(tables.measures)
     hourly = _read_years(store, "hourly_raw", year).distinct()
-    calendar = quality.add_calendar(hourly).checkpoint(eager=True)
+    calendar = materialize(quality.add_calendar(hourly), "calendar")
     write_by_year(quality.mask_to_null(calendar, specs), store.path("hourly_filtered"))
     write_by_year(quality.mask_keep_sentinels(calendar, specs), store.path("hourly_filtered_sentinels"))
     write_by_year(quality.error_log(calendar, specs), store.path("error_log"))
@@ -163,7 +164,7 @@ def export_filtered_csv(spark: SparkSession, tables_dir: str, year: int = DEFAUL
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     specs = measure_specs(tables.measures)
-    calendar = hourly_calendar_plan(tables, year).checkpoint(eager=True)
+    calendar = materialize(hourly_calendar_plan(tables, year), "calendar")
     write_text_export(quality.mask_to_null(calendar, specs), store.path("export/hourly_filtered"), ("sta", "dt"))
     write_text_export(
         quality.mask_keep_sentinels(calendar, specs), store.path("export/hourly_filtered_sentinels"), ("sta", "dt")

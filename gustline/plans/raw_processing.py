@@ -25,7 +25,7 @@ from gustline.operators import ingest
 from gustline.operators.joins import bounded_side
 from gustline.operators.lookups import MeasureSpec, measure_specs
 from gustline.plans.store import Store
-from gustline.session import checkpoint_root
+from gustline.session import materialize
 from gustline.sources.sinks import write_by_year, write_headerless_csv, write_quarantine, write_table
 from gustline.sources.tables import TableSet
 
@@ -48,22 +48,26 @@ class RawStages:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """Distinct records; limited to ``only_keys`` before the shuffle when given.
-
-        Every later stage groups or matches on keys that include station,
-        year and day, so keeping only some station-days (or station-years)
-        right after parsing gives exactly their rows of the full run.
-        """
-        parsed = self.parsed
-        if self.only_keys is not None:
-            parsed = parsed.join(bounded_side(self.only_keys), self.only_keys.columns, "left_semi")
-        return ingest.dedup_exact(parsed)
+        """Distinct records of every year."""
+        return ingest.dedup_exact(self.parsed)
 
     @cached_property
     def in_year(self) -> DataFrame:
+        """The year's de-duplicated records, materialised once in the checkpoint folder.
+
+        Lines are first kept by their year field alone and, when ``only_keys``
+        is given, by station, year and day right after parsing: every later
+        rule groups or matches on keys that include those, so this gives
+        exactly their rows of the full run. Both sides of the rain split and
+        every later stage read the materialised copy, so each line is parsed
+        and de-duplicated once per plan.
+        """
         if self.records is not None:
             return self.records
-        return ingest.in_year(self.deduplicated, self.year)
+        parsed = ingest.parse_logger_lines(ingest.lines_of_year(self.lines, self.year))
+        if self.only_keys is not None:
+            parsed = parsed.join(bounded_side(self.only_keys), self.only_keys.columns, "left_semi")
+        return materialize(ingest.dedup_exact(parsed), "records")
 
     @cached_property
     def rain(self) -> DataFrame:
@@ -230,19 +234,20 @@ class RawOutputs:
 def run_raw_processing(tables: TableSet, store: Store, year: int | None) -> RawOutputs:
     """Write the hourly, rain, sentinel-log and headerless tables of ``year`` (or every year).
 
-    The de-duplicated records of the year are checkpointed once into the
-    shared checkpoint folder, counting the parsed and de-duplicated rows on the
-    way; the rain, hourly and audit branches all start from that copy, so the
-    lines are parsed and de-duplicated once per run and a lost executor
-    re-reads the checkpoint instead of the raw lines. The hourly table is then
+    The de-duplicated records of every year are written once to the shared
+    checkpoint folder (the run log counts them), counting the parsed lines on
+    the way; the year's rain, hourly and audit branches all read that copy, so
+    the lines are parsed and de-duplicated once per run and a lost executor
+    re-reads the copy instead of the raw lines. The hourly table is then
     written and read back for the logs and the export.
     """
-    checkpoint_root(tables.spark)
     specs = measure_specs(tables.measures)
-    parsed_obs, dedup_obs = Observation("parsed"), Observation("deduplicated")
+    parsed_obs = Observation("parsed")
     parsed = ingest.parse_logger_lines(tables.logger_lines).observe(parsed_obs, F.count(F.lit(1)).alias("rows"))
-    deduplicated = ingest.dedup_exact(parsed).observe(dedup_obs, F.count(F.lit(1)).alias("rows"))
-    records = ingest.in_year(deduplicated, year).checkpoint(eager=True)
+    every_year = materialize(ingest.dedup_exact(parsed), "records")
+    records = every_year if year is None else every_year.where(F.col("x2") == F.lit(float(year)))
+    if year is None:
+        records = records.where(ingest.year_value_ok(F.col("x2")))
     stages = RawStages(tables.logger_lines, tables.calibrations, year, records=records)
     out = RawOutputs(
         hourly=store.path("hourly_raw"),
@@ -261,7 +266,7 @@ def run_raw_processing(tables: TableSet, store: Store, year: int | None) -> RawO
     write_by_year(ingest.not_collected_log(hourly, specs), out.not_collected_log)
     write_headerless_csv(headerless_columns(hourly), out.headerless, order_by=("sta", "day", "time"))
     write_quarantine(rejected_rows(stages), out.rejected_keys)
-    counts = stage_counts(stages, parsed_obs.get["rows"], dedup_obs.get["rows"])
+    counts = stage_counts(stages, parsed_obs.get["rows"], every_year.count())
     write_table(counts, out.stage_counts)
     write_table(split_balance(stages), out.split_balance)
     return out

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return it read back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan), computes the plan exactly once, and gives later
+    stages a columnar copy with column pruning and filter pushdown. Each call
+    writes a new folder, so concurrent runs never share one.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "gustline-tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_root(spark: SparkSession, name: str) -> str:
     """Folder of the kept output tables for one landing folder ``name``.
 

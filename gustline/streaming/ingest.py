@@ -34,6 +34,7 @@ from gustline.operators import aggregates, quality
 from gustline.operators.ingest import year_value_ok
 from gustline.operators.lookups import measure_specs
 from gustline.plans.raw_processing import RawStages, hourly_order, rain_table
+from gustline.session import materialize
 from gustline.sources.tables import LOGGER_LINE_COLUMNS, LOGGER_LINES_SCHEMA
 
 PARTITION_KEYS = ("year_key", "day_key")
@@ -90,7 +91,7 @@ class HourlyIngest:
         touched = routed.select(*PARTITION_KEYS).distinct()
         stored = self.spark.read.parquet(self.tables.lines).join(F.broadcast(touched), list(PARTITION_KEYS), "left_semi")
         stages = RawStages(stored.select(*LOGGER_LINE_COLUMNS), self.calibrations, None)
-        hourly = stages.hourly_raw.checkpoint(eager=True)
+        hourly = materialize(stages.hourly_raw, "stream-hourly")
         _replace_days(hourly, self.tables.hourly)
         _replace_days(rain_table(stages), self.tables.rain)
         qc = quality.mask_to_null(quality.add_calendar(hourly), self.specs)
