@@ -217,3 +217,8 @@ def wind_rose_bins(
     sector = F.when(sector == 0, F.lit(360.0)).otherwise(sector).cast("int")
     speed = (F.greatest(F.lit(1), F.ceil(F.col("vms") / F.lit(speed_width))) * F.lit(speed_width)).cast("int")
     return qc.where(ok).withColumn("sector", sector).withColumn("speed_bin", speed)
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
+    """The first ``n`` rows in a stated order, for a quick look at a table (a top-n, not a sample)."""
+    return df.orderBy(*order_by).limit(n)

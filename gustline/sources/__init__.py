@@ -7,11 +7,12 @@ from gustline.sources.sinks import (
     write_table,
     write_text_export,
 )
-from gustline.sources.tables import TableSet, read_logger_files
+from gustline.sources.tables import TableSet, read_logger_files, read_text_export
 
 __all__ = [
     "TableSet",
     "read_logger_files",
+    "read_text_export",
     "write_by_year",
     "write_headerless_csv",
     "write_quarantine",

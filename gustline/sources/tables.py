@@ -106,3 +106,17 @@ def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
         "fetched_at",
         "line",
     )
+
+
+def read_text_export(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
+    """Read a comma-separated export back with the rules it was written with (NA for null, ISO times).
+
+    ``schema`` is the table's schema; the ``file_year`` folder column the
+    writer adds is dropped, since the year is also inside every row.
+    """
+    from pyspark.sql import types as T
+
+    from gustline.sources.sinks import TEXT_OPTIONS
+
+    full = T.StructType([*schema.fields, T.StructField("file_year", T.IntegerType())])
+    return spark.read.schema(full).options(**TEXT_OPTIONS).option("header", header).csv(path).drop("file_year")

@@ -4,12 +4,11 @@ import os
 
 from compare import compare
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gustline.operators import ingest, quality
 from gustline.operators.lookups import measure_specs
 from gustline.plans import quality_control, raw_processing
-from gustline.sources.tables import TableSet, read_logger_files
+from gustline.sources.tables import TableSet, read_logger_files, read_text_export
 
 
 def test_dedup_ignores_partitioning_and_is_idempotent(spark, data_root):
@@ -72,13 +71,7 @@ def test_text_export_round_trip(spark, data_root):
     from gustline.plans.store import Store
 
     path = Store.for_tables(spark, tables_dir).path("export/hourly_filtered")
-    back = (
-        spark.read.schema(T.StructType([*expected.schema.fields, T.StructField("file_year", T.IntegerType())]))
-        .options(header=True, nullValue="NA", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss'Z'", dateFormat="yyyy-MM-dd")
-        .csv(path)
-        .where("file_year = 2024")
-        .drop("file_year")
-    )
+    back = read_text_export(spark, path, expected.schema).where("year = 2024")
     assert compare(back.toPandas(), expected.toPandas()) == []
 
 
@@ -92,3 +85,11 @@ def test_rebuilding_one_year_leaves_others(spark, data_root):
     after = Store.for_tables(spark, tables_dir).read("hourly_filtered").where("year <> 2024")
     assert compare(after.select(*before.columns).toPandas(), before) == []
     assert raw_processing.process_raw_year(spark, tables_dir, 2024).count() > 0
+
+
+def test_preview_is_ordered_top_rows(spark, data_root):
+    from gustline.operators.aggregates import preview
+
+    lines = TableSet(spark, os.path.join(data_root, "sf0.001")).logger_lines
+    got = [r.line_id for r in preview(lines, ["line_id"]).collect()]
+    assert got == sorted(r.line_id for r in lines.select("line_id").collect())[:6]
