@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from gustline.config import CALENDAR_COLUMNS, MEASURES
 from gustline.operators import aggregates, quality
 from gustline.operators.lookups import measure_specs
-from gustline.plans.raw_processing import DEFAULT_YEAR, _read_years, raw_stages, run_raw_processing
+from gustline.plans.raw_processing import (
+    DEFAULT_YEAR,
+    _read_years,
+    _year_list,
+    _year_tag,
+    raw_stages,
+    run_raw_processing,
+)
 from gustline.plans.store import Store
 from gustline.session import materialize
 from gustline.sources.sinks import write_by_year, write_table, write_text_export
@@ -34,7 +41,7 @@ def quality_controlled(tables: TableSet, year: int | None = None, only_keys: Dat
     return quality.mask_to_null(hourly_calendar_plan(tables, year, only_keys), measure_specs(tables.measures))
 
 
-def run_quality_control(tables: TableSet, store: Store, year: int | None) -> None:
+def run_quality_control(tables: TableSet, store: Store, year: int | Sequence[int] | None) -> None:
     """Write the quality-controlled tables of ``year`` (every stored year when None) from the stored hourly table.
 
     The stored table is read with exact repeats dropped (it may also hold rows
@@ -49,7 +56,8 @@ def run_quality_control(tables: TableSet, store: Store, year: int | None) -> Non
     write_by_year(quality.error_log(calendar, specs), store.path("error_log"))
     qc = _read_years(store, "hourly_filtered", year)
     write_table(
-        aggregates.station_variable_summary(qc, "bar"), store.path(f"run_log/station_pressure_{year or 'all'}")
+        aggregates.station_variable_summary(qc, "bar"),
+        store.path(f"run_log/station_pressure_{_year_tag(_year_list(year))}"),
     )
 
 

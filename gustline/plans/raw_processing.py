@@ -12,6 +12,7 @@ one runnable query over a landing folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -231,8 +232,8 @@ class RawOutputs:
     split_balance: str
 
 
-def run_raw_processing(tables: TableSet, store: Store, year: int | None) -> RawOutputs:
-    """Write the hourly, rain, sentinel-log and headerless tables of ``year`` (or every year).
+def run_raw_processing(tables: TableSet, store: Store, year: int | Sequence[int] | None) -> RawOutputs:
+    """Write the hourly, rain, sentinel-log and headerless tables of ``year`` (a year, several, or every year).
 
     The de-duplicated records of every year are written once to the shared
     checkpoint folder (the run log counts them), counting the parsed lines on
@@ -245,19 +246,22 @@ def run_raw_processing(tables: TableSet, store: Store, year: int | None) -> RawO
     parsed_obs = Observation("parsed")
     parsed = ingest.parse_logger_lines(tables.logger_lines).observe(parsed_obs, F.count(F.lit(1)).alias("rows"))
     every_year = materialize(ingest.dedup_exact(parsed), "records")
-    records = every_year if year is None else every_year.where(F.col("x2") == F.lit(float(year)))
-    if year is None:
-        records = records.where(ingest.year_value_ok(F.col("x2")))
-    stages = RawStages(tables.logger_lines, tables.calibrations, year, records=records)
+    years = _year_list(year)
+    if years is None:
+        records = every_year.where(ingest.year_value_ok(F.col("x2")))
+    else:
+        records = every_year.where(F.col("x2").isin(*[float(y) for y in years]))
+    stages = RawStages(tables.logger_lines, tables.calibrations, None, records=records)
+    tag = _year_tag(years)
     out = RawOutputs(
         hourly=store.path("hourly_raw"),
         rain=store.path("rain_raw"),
         missing_log=store.path("missing_log"),
         not_collected_log=store.path("not_collected_log"),
         headerless=store.path("hourly_headerless"),
-        rejected_keys=store.path(f"quarantine_rejected_keys_{year or 'all'}"),
-        stage_counts=store.path(f"run_log/stage_counts_{year or 'all'}"),
-        split_balance=store.path(f"run_log/split_balance_{year or 'all'}"),
+        rejected_keys=store.path(f"quarantine_rejected_keys_{tag}"),
+        stage_counts=store.path(f"run_log/stage_counts_{tag}"),
+        split_balance=store.path(f"run_log/split_balance_{tag}"),
     )
     write_by_year(stages.hourly_raw, out.hourly)
     write_by_year(rain_table(stages), out.rain)
@@ -272,10 +276,24 @@ def run_raw_processing(tables: TableSet, store: Store, year: int | None) -> RawO
     return out
 
 
-def _read_years(store: Store, table: str, year: int | None) -> DataFrame:
+def _year_list(year: int | Sequence[int] | None) -> list[int] | None:
+    if year is None:
+        return None
+    if isinstance(year, int):
+        return [year]
+    return sorted({int(y) for y in year})
+
+
+def _year_tag(years: list[int] | None) -> str:
+    return "all" if years is None else "-".join(str(y) for y in years)
+
+
+def _read_years(store: Store, table: str, year: int | Sequence[int] | None) -> DataFrame:
+    """A stored year-partitioned table, pruned to the given year(s)."""
     df = store.read(table)
-    if year is not None:
-        df = df.where(F.col("year") == year)
+    years = _year_list(year)
+    if years is not None:
+        df = df.where(F.col("year").isin(*years))
     return df
 
 

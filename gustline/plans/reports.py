@@ -194,9 +194,8 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = N
     if run_date is None:
         raise ValueError("no run date given and no wind request to take it from")
     years = sorted({(run_date - dt.timedelta(days=k)).year for k in range(0, 8)})
-    for year in years:
-        run_raw_processing(tables, store, year)
-        run_quality_control(tables, store, year)
+    run_raw_processing(tables, store, years)
+    run_quality_control(tables, store, years)
     qc = store.read("hourly_filtered").where(F.col("year").isin(*years))
     todays = tables.report_requests.where(F.col("as_of") == F.lit(run_date))
     wind = requests.requested_stations(todays, "wind")
