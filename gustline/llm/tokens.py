@@ -29,7 +29,7 @@ class WordEncoder:
     looked up; after `most_words` of them the memory starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         if len(mark) != 1 or self.tokenizer.encode(f"a {MARK} \n b", add_special_tokens=False).ids != [x for w in ("a", MARK, "b") for x in self.tokenizer.encode(w, add_special_tokens=False).ids]:
@@ -44,11 +44,11 @@ class WordEncoder:
 
     def _add(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w]
-        lines = [f" {MARK} ".join([*plain[k : k + 256], ""]) for k in range(0, len(plain), 256)]
-        for k, line in enumerate(self.tokenizer.encode_batch(lines, add_special_tokens=False)):
-            ids = np.array(line.ids, np.uint32)
+        for k in range(0, len(plain), 256):
+            part = plain[k : k + 256]
+            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([*part, ""]), add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(ids == self.mark)
-            self._store(plain[k * 256 : k * 256 + 256], ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
+            self._store(part, ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
         for w in words:
             if MARK in w:
                 ids = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32)
@@ -68,6 +68,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For runs of texts (low, high): all their ids, `end_id` after each text, and where each text begins."""
         _, offsets = text_bytes(texts)
+        for start, stop in row_groups(offsets, 1 << 23):
+            for low, high, ids, first in self._encode(texts.slice(start, stop - start), offsets[start : stop + 1] - offsets[start], end_id):
+                yield start + low, start + high, ids, first
+
+    def _encode(self, texts: pa.Array, offsets: np.ndarray, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         words = split.flatten().dictionary_encode()
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
