@@ -133,16 +133,9 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document from the files: doc_id, start among all ids, n_tokens, and `ids` as little-endian 32-bit."""
+    """One row per document from the files: path, doc_id, start in its file, n_tokens, and `ids` as little-endian 32-bit."""
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
 
-    def number(at: int):
-        return F.conv(F.hex(F.substring("content", at, 8)), 16, 10).cast("decimal(20,0)")
-
-    order = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
-    heads = files.select("path", number(9).cast("bigint").alias("n"), number(25).alias("first"))
-    before = heads.select("path", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
@@ -152,14 +145,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 for a in range(0, len(ends), 1000):
                     b = min(len(ends), a + 1000)
                     own = [ids[x:y].astype("<u4").tobytes() for x, y in zip(starts[a:b].tolist(), ends[a:b].tolist())]
-                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * (b - a)), pa.array(doc_ids[a:b]), pa.array(starts[a:b]), pa.array(ends[a:b] - starts[a:b]), pa.array(own, pa.binary())], ["path", "doc_id", "at", "n_tokens", "ids"])
+                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * (b - a)), pa.array(doc_ids[a:b]), pa.array(starts[a:b]), pa.array(ends[a:b] - starts[a:b]), pa.array(own, pa.binary())], ["path", "doc_id", "start", "n_tokens", "ids"])
+
+    return files.mapInArrow(run, "path string, doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
 
-    docs = files.mapInArrow(run, "path string, doc_id bigint, at bigint, n_tokens bigint, ids binary")
-    return docs.join(before, "path").select("doc_id", (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids")
+def start_in_corpus(docs: DataFrame, path: str) -> DataFrame:
+    """Turn `start` from a place in the file into one among the ids of all files under `path`, and drop the file's name.
+
+    Only the files' headers are summed, a row per file. Drop `ids` first where they aren't needed: rows may move.
+    """
+
+    def number(at: int):
+        return F.conv(F.hex(F.substring("content", at, 8)), 16, 10).cast("decimal(20,0)")
+
+    files = docs.sparkSession.read.format("binaryFile").load(path).where("length > 0")
+    order = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
+    heads = files.select("path", number(9).cast("bigint").alias("n"), number(25).alias("first"))
+    before = heads.select("path", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("__before"))
+    return docs.join(before, "path").withColumn("start", F.col("start") + F.col("__before")).drop("path", "__before")
 
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token-id files, read them back, and state each document's place and a checksum of its ids."""
     path = new_folder(spark)
     write_token_files(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read = read_token_files(spark, path).select("path", "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return start_in_corpus(read, path)
