@@ -157,9 +157,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def shared_names(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sent = [long(x.as_py()) for x in table.column("data")]
-        names, count = np.unique(np.concatenate(sent), return_counts=True)
-        names = names[count > 1]
-        answers = [np.unique(x[np.isin(x, names)]) << np.uint64(24) for x in sent]
+        names = np.concatenate(sent)
+        order = np.argsort(names)
+        names = names[order]
+        equal = np.append(names[1:] == names[:-1], False)
+        shared = np.empty(len(names), bool)
+        shared[order] = equal | np.append(False, equal[:-1])
+        answers = [x[m] << np.uint64(24) for x, m in zip(sent, np.split(shared, np.cumsum([len(x) for x in sent])[:-1]))]
         return table.set_column(2, "data", pa.array([short(x).tobytes() for x in answers], pa.binary())).filter(pa.array([len(x) > 0 for x in answers]))
 
     def send_windows(key: tuple[pa.Scalar, ...], table: pa.Table, answer: pa.Table) -> pa.Table:
