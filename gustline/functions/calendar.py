@@ -17,7 +17,8 @@ def hour_from_time(time: Column) -> Column:
 
 
 def date_from_day_of_year(year: Column, day: Column) -> Column:
-    """The ``day``-th day of ``year``; null when the day lies outside that year."""
+    """The ``day``-th day of ``year``; null when the day lies outside that year or the year outside 1 to 9999."""
+    year = F.when(year.between(1, 9999), year)
     jan1 = F.make_date(year, F.lit(1), F.lit(1))
     days_in_year = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
     ok = year.isNotNull() & day.isNotNull() & (day >= 1) & (day <= days_in_year)

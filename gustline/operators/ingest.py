@@ -185,11 +185,14 @@ def calibrate(hourly: DataFrame, calibrations: DataFrame) -> DataFrame:
 
 def key_is_valid(c: Column) -> Column:
     """A key field that is a whole number and not a sentinel (the fill turned nulls into -999)."""
-    return is_whole(c) & ~c.isin(*SENTINELS) & c.between(_INT_MIN, _INT_MAX)
+    return is_whole(c) & ~c.isin(*SENTINELS)
 
 
 def valid_keys_condition() -> Column:
-    return key_is_valid(F.col("x1")) & key_is_valid(F.col("x3")) & key_is_valid(F.col("x4"))
+    """Station, day and time are usable. Station ids are 64-bit; day and time must fit their integer columns."""
+    station = key_is_valid(F.col("x1")) & (F.abs("x1") < float(1 << 63))
+    fits = F.col("x3").between(_INT_MIN, _INT_MAX) & F.col("x4").between(_INT_MIN, _INT_MAX)
+    return station & fits & key_is_valid(F.col("x3")) & key_is_valid(F.col("x4"))
 
 
 def first_per_key(hourly: DataFrame) -> DataFrame:

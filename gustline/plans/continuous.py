@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from gustline.config import HIGH_WIND_MPH, HOURLY_KEY_COLUMNS
 from gustline.plans.raw_processing import RawStages, hourly_order
 from gustline.plans.store import Store
 from gustline.session import materialize
-from gustline.sources.sinks import write_by_year
+from gustline.sources.sinks import has_versions, read_by_year, write_by_year
 from gustline.sources.tables import TableSet
 from gustline.streaming.ingest import read_alerts, read_daily, read_hourly, start_hourly_ingest
 
@@ -28,13 +28,13 @@ def merge_new_station_hours(store_path: str, new_rows: DataFrame) -> None:
     the join from their runtime size.
     """
     spark = new_rows.sparkSession
-    try:
-        stored = spark.read.parquet(store_path).select(*HOURLY_KEY_COLUMNS)
-    except AnalysisException:  # no stored table yet: the first merge creates it
+    if not has_versions(spark, store_path):
         write_by_year(new_rows, store_path)
         return
-    fresh = materialize(new_rows.join(stored, list(HOURLY_KEY_COLUMNS), "left_anti"), "merge")
-    fresh.write.mode("append").partitionBy("year").parquet(store_path)
+    new_rows = materialize(new_rows, "merge")
+    years = [r[0] for r in new_rows.select("year").distinct().collect()]
+    stored = read_by_year(spark, store_path, years).select(*HOURLY_KEY_COLUMNS)
+    write_by_year(new_rows.join(stored, list(HOURLY_KEY_COLUMNS), "left_anti"), store_path, years, adds=True)
 
 
 def _hourly_from(lines: DataFrame, calibrations: DataFrame) -> DataFrame:
@@ -51,15 +51,14 @@ def upsert_hourly_store(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
     after = lines.where(F.col("fetched_at") >= F.lit(cutoff))
     write_by_year(_hourly_from(before, tables.calibrations), path)
     merge_new_station_hours(path, _hourly_from(after, tables.calibrations))
-    return hourly_order(spark.read.parquet(path))
+    return hourly_order(read_by_year(spark, path))
 
 
 def _ingest_all(spark: SparkSession, tables_dir: str) -> str:
     tables = TableSet(spark, tables_dir)
     store_dir = Store.for_tables(spark, tables_dir).path("stream")
-    query = start_hourly_ingest(
-        spark, tables_dir, store_dir, tables.calibrations, tables.measures, file_glob="logger_lines.parquet"
-    )
+    landed = os.path.join(tables_dir, "logger_lines.parquet")
+    query = start_hourly_ingest(spark, landed, store_dir, tables.calibrations, tables.measures)
     query.awaitTermination()
     return store_dir
 

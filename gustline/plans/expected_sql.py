@@ -47,7 +47,7 @@ def _ctes(year: int | None) -> list[tuple[str, str]]:
         else f"f.{x}"
         for x in _X
     )
-    key_ok = " AND ".join(f"{x} NOT IN (-999, -888) AND {x} = floor({x}) AND abs({x}) < 2147483648" for x in ("x1", "x3", "x4"))
+    key_ok = " AND ".join(f"{x} NOT IN (-999, -888) AND {x} = floor({x}) AND abs({x}) < {limit}" for x, limit in (("x1", 2.0**63), ("x3", 2.0**31), ("x4", 2.0**31)))
     measures_out = ", ".join(f"{_FIELD_OF[m]} AS {m}" for m in MEASURES)
     wide_back = ", ".join(f"max(CASE WHEN variable = '{m}' THEN value END) AS {m}" for m in MEASURES)
     wide_sentinel = ", ".join(f"max(CASE WHEN variable = '{m}' THEN kept END) AS {m}" for m in MEASURES)

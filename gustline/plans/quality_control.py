@@ -51,9 +51,9 @@ def run_quality_control(tables: TableSet, store: Store, year: int | Sequence[int
     specs = measure_specs(tables.measures)
     hourly = _read_years(store, "hourly_raw", year).distinct()
     calendar = materialize(quality.add_calendar(hourly), "calendar")
-    write_by_year(quality.mask_to_null(calendar, specs), store.path("hourly_filtered"))
-    write_by_year(quality.mask_keep_sentinels(calendar, specs), store.path("hourly_filtered_sentinels"))
-    write_by_year(quality.error_log(calendar, specs), store.path("error_log"))
+    write_by_year(quality.mask_to_null(calendar, specs), store.path("hourly_filtered"), _year_list(year))
+    write_by_year(quality.mask_keep_sentinels(calendar, specs), store.path("hourly_filtered_sentinels"), _year_list(year))
+    write_by_year(quality.error_log(calendar, specs), store.path("error_log"), _year_list(year))
     qc = _read_years(store, "hourly_filtered", year)
     write_table(
         aggregates.station_variable_summary(qc, "bar"),
@@ -98,7 +98,7 @@ def filtered_with_sentinels(spark: SparkSession, tables_dir: str, year: int = DE
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     table = quality.mask_keep_sentinels(hourly_calendar_plan(tables, year), measure_specs(tables.measures))
-    write_by_year(table, store.path("hourly_filtered_sentinels"))
+    write_by_year(table, store.path("hourly_filtered_sentinels"), [year])
     return _qc_columns(_read_years(store, "hourly_filtered_sentinels", year))
 
 

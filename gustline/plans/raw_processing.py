@@ -263,11 +263,11 @@ def run_raw_processing(tables: TableSet, store: Store, year: int | Sequence[int]
         stage_counts=store.path(f"run_log/stage_counts_{tag}"),
         split_balance=store.path(f"run_log/split_balance_{tag}"),
     )
-    write_by_year(stages.hourly_raw, out.hourly)
-    write_by_year(rain_table(stages), out.rain)
+    write_by_year(stages.hourly_raw, out.hourly, years)
+    write_by_year(rain_table(stages), out.rain, years)
     hourly = _read_years(store, "hourly_raw", year)
-    write_by_year(ingest.missing_log(hourly, specs), out.missing_log)
-    write_by_year(ingest.not_collected_log(hourly, specs), out.not_collected_log)
+    write_by_year(ingest.missing_log(hourly, specs), out.missing_log, years)
+    write_by_year(ingest.not_collected_log(hourly, specs), out.not_collected_log, years)
     write_headerless_csv(headerless_columns(hourly), out.headerless, order_by=("sta", "day", "time"))
     write_quarantine(rejected_rows(stages), out.rejected_keys)
     counts = stage_counts(stages, parsed_obs.get["rows"], every_year.count())
@@ -290,11 +290,7 @@ def _year_tag(years: list[int] | None) -> str:
 
 def _read_years(store: Store, table: str, year: int | Sequence[int] | None) -> DataFrame:
     """A stored year-partitioned table, pruned to the given year(s)."""
-    df = store.read(table)
-    years = _year_list(year)
-    if years is not None:
-        df = df.where(F.col("year").isin(*years))
-    return df
+    return store.read(table, _year_list(year))
 
 
 def rejected_rows(stages: RawStages) -> DataFrame:
@@ -333,7 +329,7 @@ def rain_records(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR)
     """The year's one-minute rain records; also written to the store, partitioned by year."""
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
-    write_by_year(rain_table(raw_stages(tables, year)), store.path("rain_raw"))
+    write_by_year(rain_table(raw_stages(tables, year)), store.path("rain_raw"), [year])
     return _read_years(store, "rain_raw", year).select("line_id", "sta", "year", "day", "time", "ppt")
 
 
@@ -393,7 +389,7 @@ def _sentinel_log_job(spark, tables_dir, year, table, build) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     specs: list[MeasureSpec] = measure_specs(tables.measures)
-    write_by_year(build(raw_stages(tables, year).hourly_raw, specs), store.path(table))
+    write_by_year(build(raw_stages(tables, year).hourly_raw, specs), store.path(table), [year])
     return _read_years(store, table, year).select(
         "sta", "year", "day", "time", "variable", "value", "variable_name"
     )

@@ -47,16 +47,18 @@ def tune_for_wide_records(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one is created only if the session names none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
-    local = tempfile.mkdtemp(prefix="gustline-checkpoint-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    """The folder that all executors share, as ``spark.checkpoint.dir`` names it, the same for every application.
+
+    A local session may leave it unset and gets a private folder; on a cluster that would scatter the tables over
+    the executors' own disks, so it is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="gustline-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def materialize(df, name: str):
@@ -70,7 +72,7 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "gustline-tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def store_root(spark: SparkSession, name: str) -> str:

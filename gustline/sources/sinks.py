@@ -1,18 +1,27 @@
 """Writers for the output tables.
 
-Working tables are Parquet partitioned by ``year``; a rebuild replaces only the
-year partitions present in the new data (dynamic partition overwrite), so
-rerunning one year leaves the other years alone. Text exports are comma
+Working tables are Parquet kept by year. Every write is a new version in a
+folder of its own, listed beside the table with the years that it stands for;
+readers take each year from its newest version. So a year without rows is
+empty, not stale, other years stay as they were, and a result read before a
+rerun can still be read after it. Text exports are comma
 separated with ``NA`` for null and ISO timestamps with a literal ``Z`` (the
 local standard time is written as is, never converted).
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSIONS = "version string, years array<int>, adds boolean, schema string"
 
 TEXT_OPTIONS = {
     "nullValue": "NA",
@@ -27,14 +36,43 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_year(df: DataFrame, path: str, partition_column: str = "year") -> None:
-    """Write Parquet partitioned by year, replacing only the years that ``df`` holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+def write_by_year(df: DataFrame, path: str, years: Sequence[int] | None = None, adds: bool = False) -> None:
+    """Write rows that have a ``year`` as the new state of ``years``, or of the whole table when None.
+
+    With ``adds`` they join the rows already there.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy("year").parquet(f"{path}/data/{version}")
+    entry = [(version, None if years is None else list(years), adds, df.schema.json())]
+    listed = df.sparkSession.createDataFrame(entry, VERSIONS)
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """Whether a table kept by year has been written under ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def read_by_year(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The current rows of a table kept by year, or of the given years of it."""
+    newest_first = sorted(spark.read.schema(VERSIONS).parquet(f"{path}/versions").collect(), reverse=True)
+    parts, settled = [], set()
+    schema = T.StructType.fromJson(json.loads(newest_first[0].schema))
+    for entry in newest_first:
+        rows = spark.read.schema(schema).parquet(f"{path}/data/{entry.version}").select(schema.names)
+        if entry.years is not None:
+            rows = rows.where(F.col("year").isin(*entry.years))
+        if settled:
+            rows = rows.where(F.col("year").isNull() | ~F.col("year").isin(*settled))
+        parts.append(rows if years is None else rows.where(F.col("year").isin(*years)))
+        if not entry.adds:
+            if entry.years is None:
+                break
+            settled |= set(entry.years)
+        if years is not None and settled >= set(years):
+            break
+    return reduce(DataFrame.union, parts)
 
 
 def write_text_export(

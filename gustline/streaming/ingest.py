@@ -22,13 +22,15 @@ are harmless; the stream's checkpoint makes sure no landed file is skipped.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.config import HIGH_WIND_MPH
+from gustline.functions.calendar import date_from_day_of_year
 from gustline.functions.numbers import is_whole, parse_number
 from gustline.operators import aggregates, quality
 from gustline.operators.ingest import year_value_ok
@@ -87,32 +89,43 @@ class HourlyIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         routed = with_partition_keys(batch)
         routed.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.tables.lines)
-        # The touched days of one batch: at most one row per calendar day present in it.
-        touched = routed.select(*PARTITION_KEYS).distinct()
-        stored = self.spark.read.parquet(self.tables.lines).join(F.broadcast(touched), list(PARTITION_KEYS), "left_semi")
+        touched = routed.select(*PARTITION_KEYS).distinct().collect()
+        if not touched:
+            return
+        stored = self.spark.read.parquet(self.tables.lines).where(_any_day(touched))
         stages = RawStages(stored.select(*LOGGER_LINE_COLUMNS), self.calibrations, None)
         hourly = materialize(stages.hourly_raw, "stream-hourly")
-        _replace_days(hourly, self.tables.hourly)
-        _replace_days(rain_table(stages), self.tables.rain)
+        days = self.spark.createDataFrame(touched, "year int, day int")
+        _replace_days(hourly, days, self.tables.hourly)
+        _replace_days(rain_table(stages), days, self.tables.rain)
         qc = quality.mask_to_null(quality.add_calendar(hourly), self.specs)
-        (
-            aggregates.daily_weather(qc)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("Date")
-            .parquet(self.tables.daily)
-        )
-
-
-def _replace_days(df: DataFrame, path: str) -> None:
-    """Replace the (year, day) partitions present in ``df``; the day stays a column of the rows too."""
-    (
-        df.withColumn("day_part", F.col("day"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "day_part")
-        .parquet(path)
-    )
+        dates = days.select(date_from_day_of_year(F.col("year"), F.col("day")).alias("Date")).where("Date is not null")
+        _replace(aggregates.daily_weather(qc), dates, self.tables.daily, ["Date"])
+
+
+def _any_day(touched: Sequence[Row]) -> Column:
+    """A filter on the line store's partitions: the days of one batch, at most one per calendar day in it."""
+    by_year: dict[int | None, list[int | None]] = {}
+    for year, day in touched:
+        by_year.setdefault(year, []).append(day)
+    found = F.lit(False)
+    for year, days in by_year.items():
+        day = F.col("day_key").isin(*[d for d in days if d is not None])
+        if None in days:
+            day = F.coalesce(day, F.lit(False)) | F.col("day_key").isNull()
+        found = found | (F.col("year_key").eqNullSafe(F.lit(year)) & day)
+    return found
+
+
+def _replace(df: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the partitions named by ``touched``; one that has no rows left keeps only a marker that readers skip."""
+    marked = df.withColumn("is_row", F.lit(True)).unionByName(touched.distinct().withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def _replace_days(df: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace whole days of records; the day stays a column of the rows too."""
+    _replace(df.withColumn("day_part", F.col("day")), days.withColumn("day_part", F.col("day")), path, ["year", "day_part"])
 
 
 def start_hourly_ingest(
@@ -145,16 +158,16 @@ def start_hourly_ingest(
 
 
 def read_hourly(spark: SparkSession, store_dir: str) -> DataFrame:
-    hourly = spark.read.parquet(IngestTables(store_dir).hourly).drop("day_part")
+    hourly = spark.read.parquet(IngestTables(store_dir).hourly).where("is_row").drop("day_part", "is_row")
     return hourly_order(hourly)
 
 
 def read_rain(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(IngestTables(store_dir).rain).select("line_id", "sta", "year", "day", "time", "ppt")
+    return spark.read.parquet(IngestTables(store_dir).rain).where("is_row").select("line_id", "sta", "year", "day", "time", "ppt")
 
 
 def read_daily(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(IngestTables(store_dir).daily).select(*aggregates.DAILY_WEATHER_COLUMNS)
+    return spark.read.parquet(IngestTables(store_dir).daily).where("is_row").select(*aggregates.DAILY_WEATHER_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, store_dir: str, threshold_mph: float = HIGH_WIND_MPH) -> DataFrame:
