@@ -4,7 +4,7 @@ Rounds of recompression rename a text: a run of one symbol becomes a symbol, the
 one half of the alphabet and whose second in the other. Names are hashes of what they stand for, so all tasks give the
 same passage the same inner symbols wherever it stands; only symbols near its ends depend on what surrounds it. Each
 window of words therefore holds a high-level symbol that equal windows share, and the one with the smallest hash speaks
-for it. Symbols seen once rule out nearly all windows; the rest are verified on hashes of all their words.
+for it. Symbols seen once rule out nearly all windows; the rest are verified on a 64-bit hash of all their words.
 
 Documents are dealt into parts of bounded size. A part sends its names, packed, to buckets; a bucket answers with those
 that are shared; the part then does the same with the windows left. Groups of copies thus cost a name per part.
@@ -73,10 +73,6 @@ class Windows:
         self.at = np.flatnonzero(self.text[:n] == self.text[WINDOW - 1 :]) if n else np.zeros(0, np.int64)
         self.whole = spans_hash(self.words, WINDOW, 0xD1342543DE82EF95)[self.at]
 
-    def check(self) -> np.ndarray:
-        """A second hash, so that verified windows agree on 96 bits."""
-        return (spans_hash(self.words, WINDOW, 0xAF251AF3B0F025B5)[self.at] >> np.uint64(32)).astype(np.uint32)
-
     def names(self) -> np.ndarray:
         """For each window, the name of its smallest inner symbol with the words around it; else the window's own hash."""
         if not len(self.at):
@@ -122,13 +118,13 @@ def long(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-ENTRY = (8, 4, 8)
-
-
-def entries(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window hash, second hash and document id from a blob."""
-    n = len(data) // sum(ENTRY)
-    return np.frombuffer(data, "<u8", n), np.frombuffer(data, "<u4", n, 8 * n), np.frombuffer(data, "<i8", n, 12 * n)
+def names_to_send(windows: Windows, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names in the order they are sent, twice if a part has them twice, and the bucket of each."""
+    names, count = np.unique(windows.names(), return_counts=True)
+    names = np.repeat(names, np.minimum(count, 2))
+    bucket = (names & np.uint64(0xFFFFFF)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    return names[order], bucket[order]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -151,9 +147,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return table, table.column("doc_id").cast(pa.int64()).to_numpy(), Windows(text if isinstance(text, pa.Array) else pa.chunked_array(text).combine_chunks())
 
     def send_names(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        names, count = np.unique(in_order(table)[2].names(), return_counts=True)
-        names = np.repeat(names, np.minimum(count, 2))
-        return blobs(key[0].as_py(), (names & np.uint64(0xFFFFFF)).astype(np.int64) % buckets, [short(names)])
+        names, bucket = names_to_send(in_order(table)[2], buckets)
+        return blobs(key[0].as_py(), bucket, [short(names)])
 
     def shared_names(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sent = [long(x.as_py()) for x in table.column("data")]
@@ -163,25 +158,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         equal = np.append(names[1:] == names[:-1], False)
         shared = np.empty(len(names), bool)
         shared[order] = equal | np.append(False, equal[:-1])
-        answers = [x[m] << np.uint64(24) for x, m in zip(sent, np.split(shared, np.cumsum([len(x) for x in sent])[:-1]))]
-        return table.set_column(2, "data", pa.array([short(x).tobytes() for x in answers], pa.binary())).filter(pa.array([len(x) > 0 for x in answers]))
+        answers = np.split(shared, np.cumsum([len(x) for x in sent])[:-1])
+        return table.set_column(2, "data", pa.array([np.packbits(x).tobytes() for x in answers], pa.binary())).filter(pa.array([x.any() for x in answers]))
 
     def send_windows(key: tuple[pa.Scalar, ...], table: pa.Table, answer: pa.Table) -> pa.Table:
         if not len(table) or not len(answer):
             return blobs(0, np.zeros(0, np.int64), [])
         _, doc_ids, windows = in_order(table)
-        shared = np.unique(np.concatenate([long(x.as_py()) for x in answer.column("data")]))
-        left = np.flatnonzero(np.isin(windows.names() >> np.uint64(24), shared))
-        whole, first = np.unique(windows.whole[left], return_index=True)
-        at = left[first]
-        return blobs(key[0].as_py(), (whole & np.uint64(0xFFFFFF)).astype(np.int64) % buckets, [whole, windows.check()[at], doc_ids[windows.text[windows.at[at]]]])
+        names, bucket = names_to_send(windows, buckets)
+        shared = np.zeros(len(names), bool)
+        for row in answer.select(["bucket", "data"]).to_pylist():
+            a, b = np.searchsorted(bucket, [row["bucket"], row["bucket"] + 1])
+            shared[a:b] = np.unpackbits(np.frombuffer(row["data"], np.uint8), count=b - a)
+        left = np.flatnonzero(np.isin(windows.names(), names[shared]))
+        at = left[np.sort(np.unique(windows.whole[left], return_index=True)[1])]  # by document, so that ids compress
+        whole = windows.whole[at]
+        return blobs(key[0].as_py(), (whole & np.uint64(0xFFFFFF)).astype(np.int64) % buckets, [whole, doc_ids[windows.text[windows.at[at]]]])
 
     def earlier_windows(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        sent = [entries(x.as_py()) for x in table.column("data")]
-        whole, check, doc = (np.concatenate(x) for x in zip(*sent))
-        order = np.lexsort((doc, check, whole))
+        sent = [np.frombuffer(x.as_py(), "<u8").reshape(2, -1) for x in table.column("data")]
+        whole, doc = np.concatenate(sent, axis=1)
+        doc = doc.view(np.int64)
+        order = np.lexsort((doc, whole))
         fresh = np.ones(len(order), bool)
-        fresh[1:] = (np.diff(whole[order]) != 0) | (np.diff(check[order]) != 0)
+        fresh[1:] = np.diff(whole[order]) != 0
         least = np.empty_like(doc)
         least[order] = doc[order][np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
         late = np.split(least < doc, np.cumsum([len(x[0]) for x in sent])[:-1])
