@@ -25,7 +25,7 @@ WINDOW = 13
 BEFORE, AFTER = 3, 7
 FAR = 1 << 40
 NONE = np.uint64(2**64 - 1)
-PART_BYTES = 6 << 20
+PART_BYTES = 3 << 20
 BUCKET_BYTES = 24 << 20
 HASHER = WordHasher(21)
 

@@ -29,7 +29,7 @@ class WordEncoder:
     looked up; after `most_words` of them the memory starts afresh.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         if len(mark) != 1 or self.tokenizer.encode(f"a {MARK} \n b", add_special_tokens=False).ids != [x for w in ("a", MARK, "b") for x in self.tokenizer.encode(w, add_special_tokens=False).ids]:
@@ -68,7 +68,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For runs of texts (low, high): all their ids, `end_id` after each text, and where each text begins."""
         _, offsets = text_bytes(texts)
-        for start, stop in row_groups(offsets, 1 << 23):
+        for start, stop in row_groups(offsets, 1 << 22):
             for low, high, ids, first in self._encode(texts.slice(start, stop - start), offsets[start : stop + 1] - offsets[start], end_id):
                 yield start + low, start + high, ids, first
 

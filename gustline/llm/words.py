@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-SLICE = 1 << 21
+SLICE = 1 << 18
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
