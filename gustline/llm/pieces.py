@@ -26,6 +26,20 @@ from gustline.llm.words import row_groups, text_bytes
 SPACE = "▁"
 #: Cost of a byte piece, above that of any vocabulary piece.
 BYTE_COST = 20.0
+#: Words up to this length are solved together, so many at a time.
+SHORT, TOGETHER = 64, 4096
+
+
+def utf8_sizes(letters: np.ndarray) -> np.ndarray:
+    return 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)
+
+
+def layers(depth: np.ndarray, node: np.ndarray, other: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Edges by the depth of their node, and where in each layer the edges of a next node begin."""
+    n = int(max(node.max(), other.max())) + 1
+    order = np.argsort((depth * n + node) * n + other)
+    parts = np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
+    return [(edges, np.flatnonzero(np.diff(node[edges], prepend=-1))) for edges in parts]
 
 
 class PieceModel:
@@ -47,6 +61,13 @@ class PieceModel:
                 self.scores[name] = (-float(np.log1p(-score)) if ranked else score, i)
         #: Every start of a piece, with the piece itself where there is one: a search ends where no piece goes on.
         self.starts = {name[:k]: None for name in self.scores for k in range(1, len(name))} | self.scores
+        number = {"": 0} | {name: k for k, name in enumerate(self.starts, 1)}
+        steps = np.array([(number[name[:-1]] << 21) + ord(name[-1]) for name in self.starts], np.int64)
+        order = np.argsort(steps)
+        #: The same starts as arrays: sorted steps (start, next letter), where each leads, and the piece there or -1.
+        self.steps, self.leads = steps[order], order + 1
+        self.piece = np.array([-1, *[x[1] if x else -1 for x in self.starts.values()]])
+        self.value = np.array([0.0, *[x[0] if x else 0.0 for x in self.starts.values()]])
         self.forget()
 
     def forget(self) -> None:
@@ -99,6 +120,72 @@ class PieceModel:
                 second = forward[start] + score
         return word, forward[-1], forward[-1] - second, ids
 
+    def edges_of(self, letters: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Edges (start, end, score, id) of the lattices of many words; a letter without a piece has id -1."""
+        at = np.flatnonzero((letters != ord(SPACE)) | (np.arange(len(letters)) == begins))
+        state, size, found, alone = np.zeros(len(at), np.int64), 0, [], np.ones(len(letters), bool)
+        while len(at):
+            inside = at + size < ends[at]
+            at, state = at[inside], state[inside]
+            step = (state << 21) + letters[at + size]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[place] == step
+            at, state, size = at[known], self.leads[place[known]], size + 1
+            whole = self.piece[state] >= 0
+            found.append((at[whole], at[whole] + size, self.value[state[whole]], self.piece[state[whole]]))
+            if size == 1:
+                alone[at[whole]] = False
+        raw = np.flatnonzero(alone)
+        found.append((raw, raw + 1, -BYTE_COST * utf8_sizes(letters[raw]), np.full(len(raw), -1)))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    def solve_together(self, words: list[str]) -> list[tuple[str, float, float, tuple[int, ...]]]:
+        """What `solve` gives for each word: all lattices advance by one letter at a time."""
+        text = "".join(SPACE + w for w in words)
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(w) + 1 for w in words])
+        word, stop = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        begins = (stop - sizes)[word]
+        start, end, score, piece = self.edges_of(letters, begins, stop[word])
+        own = word[start]
+        first, last = start + own, end + own  # nodes: a word has one more than letters
+        origin = begins[start] + own
+        forward, backward = np.zeros(len(letters) + len(words)), np.zeros(len(letters) + len(words))
+        into = np.zeros(len(forward), np.int64)
+        for edges, nodes in layers(last - origin, last, first):
+            value = forward[first[edges]] + score[edges]
+            top = np.maximum.reduceat(value, nodes)
+            forward[last[edges[nodes]]] = top
+            best = edges[value == np.repeat(top, np.diff(nodes, append=len(edges)))][::-1]
+            into[last[best]] = best
+        for edges, nodes in reversed(layers(first - origin, first, last)):
+            backward[first[edges[nodes]]] = np.maximum.reduceat(score[edges] + backward[last[edges]], nodes)
+
+        path, edge = np.zeros(len(start), bool), into[stop + np.arange(len(words))]
+        while len(edge):
+            path[edge] = True
+            edge = into[first[edge[first[edge] > origin[edge]]]]
+        second = np.full(len(words), -np.inf)
+        np.maximum.at(second, own[~path], forward[first[~path]] + (score[~path] + backward[last[~path]]))
+        chosen = np.flatnonzero(path)
+        chosen = chosen[np.argsort(start[chosen])]
+        raw = piece[chosen] < 0
+        width = np.where(raw, utf8_sizes(letters[start[chosen]]), 1)
+        ids = np.repeat(piece[chosen], width)
+        ids[ids < 0] = np.array(self.bytes)[np.frombuffer("".join(text[i] for i in start[chosen[raw]].tolist()).encode(), np.uint8)]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(own[chosen], width, len(words)).astype(np.int64))]).tolist()
+        top, ids = forward[stop + np.arange(len(words))], ids.tolist()
+        return [(w, t, g, tuple(ids[a:b])) for w, t, g, a, b in zip(words, top.tolist(), (top - second).tolist(), bounds[:-1], bounds[1:])]
+
+    def learn(self, words: list[str]) -> None:
+        """Solve the words not met before; a very long one by itself."""
+        fresh = [w for w in words if w not in self.known]
+        short = [w for w in fresh if len(w) <= SHORT]
+        for low in range(0, len(short), TOGETHER):
+            self.solved += self.solve_together(short[low : low + TOGETHER])
+        self.solved += [self.solve(w) for w in fresh if len(w) > SHORT]
+        self.known.update((self.solved[k][0], k) for k in range(len(self.known), len(self.solved)))
+
     def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The `best` segmentations of a space mark and `word` as (score, ids), best first."""
         _, score, _, first = self.solve(word)
@@ -135,10 +222,7 @@ class PieceModel:
             names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.known) + len(names) > self.most_words:
                 self.forget()
-            for w in names:
-                if w not in self.known:
-                    self.known[w] = len(self.solved)
-                    self.solved.append(self.solve(w))
+            self.learn(names)
             place = [self.known[w] for w in names]
             own = [self.solved[k] for k in place]
             ids = np.fromiter((i for w in own for i in w[3]), np.uint32)
