@@ -164,7 +164,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
     first = F.floor(F.col("cell") / width)
     slices = F.get(F.array([F.lit(max(1, -(-int(n) // SLICE))) for n in rows]), first.cast("int"))
     sliced = entries.select(first.alias("first"), F.pmod(F.xxhash64("vector"), slices).alias("slice"), "cell", "vector", "ids")
-    searched = asked.mapInArrow(visits, "first bigint, slice bigint, seconds array<int>, query bigint, vector array<double>")
+    # The queries are a small table, but each walks thousands of cells: spread them over all tasks.
+    spread = asked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query")
+    searched = spread.mapInArrow(visits, "first bigint, slice bigint, seconds array<int>, query bigint, vector array<double>")
     found = searched.groupBy("first", "slice").cogroup(sliced.groupBy("first", "slice")).applyInArrow(compare, "query bigint, vec_id bigint, score double")
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     found = materialize(found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n"))
