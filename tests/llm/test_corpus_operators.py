@@ -182,6 +182,14 @@ def test_piece_segmentations_are_the_best_and_decode(spark, tables):
     assert found == sorted((r[0], zlib.crc32((r[1] or "").encode())) for r in make_rows())
 
 
+def test_words_solved_together_equal_words_solved_alone():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 4)
+    words = ["", "a", "the", "internationally", "x\ny", "▁▁", "a▁b", "né", "漢字かな", "🙂🙂", "\x00", "aaaaaaaaaaaa", "Zq9#;%"]
+    for (word, score, gap, ids), alone in zip(model.solve_together(words), map(model.solve, words), strict=True):
+        assert (word, ids) == (alone[0], alone[3])
+        assert (score, gap) == pytest.approx(alone[1:3])
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     rows = [(k, v.tolist()) for k, v in enumerate(rng.normal(size=(300, 6)))] + [(k, [1.0] * 6) for k in range(300, 340)]
