@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from gustline.llm.words import row_groups, text_bytes
 
 #: A control character that is no white space and encodes to an id that no other text gives.
 MARK = "\x01"
+#: Punctuation that ends a word of letters, which most tokenizers split from it.
+TAIL = r"([A-Za-z])([.,;:!?]+)(\s|$)"
+PROBE = "Plain words, of Letters. Zebra quixotic; jumble!"
 
 
 def default_tokenizer() -> str:
@@ -26,7 +31,8 @@ class WordEncoder:
     """Encodes batches of texts exactly as the tokenizer encodes each whole text without special tokens.
 
     White space separates tokens and leaves none, so a text's ids are those of its words in turn. Words met before are
-    looked up; after `most_words` of them the memory starts afresh.
+    looked up; after `most_words` of them the memory starts afresh. Where the tokenizer splits punctuation from letters,
+    both are looked up apart, and where it only lower-cases ASCII letters, such words go straight to its model.
     """
 
     def __init__(self, path: str, most_words: int = 300_000):
@@ -35,6 +41,10 @@ class WordEncoder:
         if len(mark) != 1 or self.tokenizer.encode(f"a {MARK} \n b", add_special_tokens=False).ids != [x for w in ("a", MARK, "b") for x in self.tokenizer.encode(w, add_special_tokens=False).ids]:
             raise ValueError(f"{path} gives tokens to white space; words can't be encoded apart")
         self.mark, self.most_words = mark[0], most_words
+        apart = re.sub(TAIL, r"\1 \2\3", PROBE).split()
+        whole = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
+        self.splits_tail = whole == [x for w in apart for x in self.tokenizer.encode(w, add_special_tokens=False).ids]
+        self.folds_case = all(self._letters(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in apart if w.isalpha())
         self._forget()
 
     def _forget(self) -> None:
@@ -42,7 +52,15 @@ class WordEncoder:
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
         self.bounds = np.zeros(1 << 16, np.int64)
 
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+
     def _add(self, words: list[str]) -> None:
+        if self.folds_case:
+            letters = [w for w in words if w.isascii() and w.isalpha()]
+            found = [self._letters(w) for w in letters]
+            self._store(letters, np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+            words = [w for w in words if not (w.isascii() and w.isalpha())]
         plain = [w for w in words if MARK not in w]
         for k in range(0, len(plain), 256):
             part = plain[k : k + 256]
@@ -73,7 +91,8 @@ class WordEncoder:
                 yield start + low, start + high, ids, first
 
     def _encode(self, texts: pa.Array, offsets: np.ndarray, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, TAIL, r"\1 \2\3") if self.splits_tail else texts)
         words = split.flatten().dictionary_encode()
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         names = words.dictionary.to_numpy(zero_copy_only=False).tolist()

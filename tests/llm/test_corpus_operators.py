@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from gustline.llm import language_id, minhash, neighbours, packing, pieces, quality, sharding, simhash, substring_dedup, token_files
 from gustline.llm.storage import new_folder
+from gustline.llm.tokens import WordEncoder, default_tokenizer
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, words string"
 WORDS = {"en": "the quick brown fox jumps over lazy dogs while rain falls on every hill".split(), "de": "der schnelle Fuchs springt über faule Hunde während Regen auf Hügel fällt".split()}
@@ -96,6 +98,15 @@ def test_token_files_and_packing(spark, tables):
     assert len(sequences) == -(-start // 4096)
 
 
+def test_words_encoded_apart_equal_whole_texts():
+    encoder = WordEncoder(default_tokenizer())
+    texts = ["Rock, paper; SCISSORS!", "don't, IT'S. end.", "H\u0331, \u0130.", "a.b, c.,d x1, (see)", "\x01 a,\x0bb", "wait...", "", " , ", "caf\u00e9, 3.5, no\u00a0break,"]
+    for low, high, ids, first in encoder.encode(pa.array([*texts, None]), 2):
+        for row in range(low, high):
+            want = encoder.tokenizer.encode([*texts, ""][row], add_special_tokens=False).ids
+            assert ids[first[row - low] : first[row - low + 1]].tolist() == [*want, 2]
+
+
 def test_bin_completion_beats_best_fit():
     counts = np.zeros(11, int)
     counts[[6, 5, 4, 3, 2]] = 0, 2, 2, 2, 3  # 30 tokens: 5+5, 4+4+2, 3+3+2+2, where best fit pairs 5+5, 4+4, ...
