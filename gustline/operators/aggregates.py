@@ -210,12 +210,17 @@ def wind_rose_bins(
 
     sector = width * ceil(dir / width - 0.5), with 0 written as 360; speed bin
     = max(1, ceil(vms / speed_width)) * speed_width. Hours without speed or
-    direction, or with a direction outside 0..360, are left out.
+    direction, or with a direction outside 0..360, are left out. Bins of whole
+    widths are integers, others doubles.
     """
+
+    def kind(width: float) -> str:
+        return "int" if float(width).is_integer() else "double"
+
     ok = F.col("vms").isNotNull() & F.col("dir").isNotNull() & F.col("dir").between(0, 360)
     sector = F.lit(sector_width) * F.ceil(F.col("dir") / F.lit(sector_width) - F.lit(0.5))
-    sector = F.when(sector == 0, F.lit(360.0)).otherwise(sector).cast("int")
-    speed = (F.greatest(F.lit(1), F.ceil(F.col("vms") / F.lit(speed_width))) * F.lit(speed_width)).cast("int")
+    sector = F.when(sector == 0, F.lit(360.0)).otherwise(sector).cast(kind(sector_width))
+    speed = (F.greatest(F.lit(1), F.ceil(F.col("vms") / F.lit(speed_width))) * F.lit(speed_width)).cast(kind(speed_width))
     return qc.where(ok).withColumn("sector", sector).withColumn("speed_bin", speed)
 
 

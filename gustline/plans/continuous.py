@@ -57,7 +57,7 @@ def upsert_hourly_store(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
 def _ingest_all(spark: SparkSession, tables_dir: str) -> str:
     tables = TableSet(spark, tables_dir)
     store_dir = Store.for_tables(spark, tables_dir).path("stream")
-    landed = os.path.join(tables_dir, "logger_lines.parquet")
+    landed = os.path.join(tables_dir, "{logger_lines.parquet}")  # as a pattern it may be one file or a folder of parts
     query = start_hourly_ingest(spark, landed, store_dir, tables.calibrations, tables.measures)
     query.awaitTermination()
     return store_dir

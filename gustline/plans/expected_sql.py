@@ -346,6 +346,33 @@ def _statements() -> dict[str, str]:
         "JOIN precip p ON p.sta = w.sta AND year(p.date) = year(w.as_of) AND month(p.date) >= month(w.as_of) "
         "WHERE w.kind = 'precip'",
     )
+    out["station_day_completeness"] = _all_years(
+        "days AS (SELECT station_id AS sta, unnest(generate_series(installed_on::TIMESTAMP, least(retired_on, "
+        "(SELECT max(fetched_at)::DATE - 1 FROM logger_lines))::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date FROM stations), "
+        "\npresent AS (SELECT sta, date, count(*) AS n FROM qc WHERE dt IS NOT NULL GROUP BY ALL)",
+        "SELECT sta, date, coalesce(n, 0) AS hours_present, 24 - coalesce(n, 0) AS hours_missing, d.date IS NOT NULL "
+        "AS in_service FROM days d FULL JOIN present p USING (sta, date)",
+    )
+    out["sensor_stuck_runs"] = _all_years(
+        f"cells AS (SELECT sta, dt, variable, value FROM (SELECT sta, dt, {', '.join(MEASURES)} FROM qc WHERE dt IS NOT NULL) "
+        f"UNPIVOT (value FOR variable IN ({', '.join(MEASURES)}))), \nislands AS (SELECT *, dt - INTERVAL 1 HOUR * "
+        "row_number() OVER (PARTITION BY sta, variable, value ORDER BY dt) AS island FROM cells)",
+        "SELECT sta, variable, min(dt) AS start_dt, max(dt) AS end_dt, count(*) AS hours, value FROM islands "
+        "GROUP BY sta, variable, value, island HAVING count(*) >= 2",
+    )
+    out["monthly_climate"] = _all_years(
+        "normals AS (SELECT sta, month(date) AS month, avg(airt) AS normal_airt FROM qc WHERE date IS NOT NULL GROUP BY ALL)",
+        "SELECT q.sta, year(q.date) AS year, month(q.date) AS month, count(*) AS hours, avg(airt) AS mean_airt, "
+        "min(minair) AS min_airt, max(maxair) AS max_airt, avg(ms) AS mean_ms, coalesce(sum(ppt), 0) AS precip_mm, "
+        "count(ppt) AS precip_hours, any_value(normal_airt) AS normal_airt FROM qc q JOIN normals n ON n.sta = q.sta "
+        "AND n.month = month(q.date) WHERE q.date IS NOT NULL GROUP BY q.sta, year(q.date), month(q.date)",
+    )
+    out["report_request_dedup"] = (
+        "WITH filed AS (SELECT request_id, kind, as_of, list_sort(list_distinct(station_ids)) AS station_ids FROM "
+        "(SELECT * FROM report_requests UNION ALL BY NAME SELECT * FROM crew_requests)) "
+        "SELECT min(request_id) AS first_request_id, kind, as_of, station_ids, list_sort(list_distinct(list(request_id))) "
+        "AS request_ids FROM filed GROUP BY kind, as_of, station_ids HAVING count(DISTINCT request_id) > 1"
+    )
     out["stream_ingest_hourly"] = _with(None, "SELECT * FROM hourly_raw")
     out["stream_daily_weather"] = out["daily_weather"]
     out["stream_high_wind_alerts"] = out["high_wind_days"]

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.config import HIGH_WIND_MPH
+from gustline.config import HIGH_WIND_MPH, SECTOR_WIDTH_DEG, SPEED_BIN_MPS
 from gustline.operators import aggregates, requests
 from gustline.plans.quality_control import quality_controlled, run_quality_control
 from gustline.plans.raw_processing import run_raw_processing
 from gustline.plans.store import Store
+from gustline.session import materialize
 from gustline.sources.sinks import write_table
 from gustline.sources.tables import TableSet
 
@@ -63,10 +64,12 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     )
 
 
-def wind_frequency_rows(qc: DataFrame, wanted: DataFrame) -> DataFrame:
+def wind_frequency_rows(
+    qc: DataFrame, wanted: DataFrame, sector_width: float = SECTOR_WIDTH_DEG, speed_width: float = SPEED_BIN_MPS
+) -> DataFrame:
     """Hours of the day before each wind request's date, counted by direction sector and speed bin."""
     day = requests.previous_day(wanted)
-    bins = aggregates.wind_rose_bins(qc).select("sta", "date", "sector", "speed_bin")
+    bins = aggregates.wind_rose_bins(qc, sector_width, speed_width).select("sta", "date", "sector", "speed_bin")
     return (
         day.join(bins, ["sta", "date"], "inner")
         .groupBy("request_id", "sta", "sector", "speed_bin")
@@ -128,11 +131,20 @@ def daily_precip_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wind_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily weather table of each wind request's stations over the seven days before its date."""
+    """Daily weather table of each wind request's stations over the seven days before its date.
+
+    Also writes what goes out with the reports: the high-wind messages and wind-rose counts of the day before, and the
+    daily series for the charts.
+    """
     tables = TableSet(spark, tables_dir)
+    store = Store.for_tables(spark, tables_dir)
     wanted = requests.requested_stations(tables.report_requests, "wind")
-    qc = _qc_for_days(tables, requests.report_days(wanted))
-    return wind_report_rows(aggregates.daily_weather(qc), wanted)
+    qc = materialize(_qc_for_days(tables, requests.report_days(wanted)), "report_hours")
+    daily = materialize(aggregates.daily_weather(qc), "report_days")
+    write_table(alert_messages(alert_rows(peak_gust_rows(daily, wanted))), store.path("reports/wind/high_wind_alert"))
+    write_table(wind_frequency_rows(qc, wanted), store.path("reports/wind/wind_frequency"))
+    write_table(aggregates.daily_series(daily), store.path("reports/wind/daily_series"))
+    return wind_report_rows(daily, wanted)
 
 
 def yesterday_peak_gust(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,16 +156,20 @@ def yesterday_peak_gust(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_wind_alert(spark: SparkSession, tables_dir: str, threshold_mph: float = HIGH_WIND_MPH) -> DataFrame:
-    """Windy or calm for each requested station on the day before the report date."""
-    return alert_rows(yesterday_peak_gust(spark, tables_dir), threshold_mph)
+    """Windy or calm for each requested station on the day before the report date; the messages are written beside."""
+    alerts = materialize(alert_rows(yesterday_peak_gust(spark, tables_dir), threshold_mph), "alerts")
+    write_table(alert_messages(alerts), Store.for_tables(spark, tables_dir).path("reports/high_wind_alert"))
+    return alerts
 
 
-def wind_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wind-rose counts of the previous day's hours per wind request and station."""
+def wind_frequency(
+    spark: SparkSession, tables_dir: str, sector_width: float = SECTOR_WIDTH_DEG, speed_width: float = SPEED_BIN_MPS
+) -> DataFrame:
+    """Wind-rose counts of the previous day's hours per wind request and station, by sector (degrees) and speed (m/s)."""
     tables = TableSet(spark, tables_dir)
     wanted = requests.requested_stations(tables.report_requests, "wind")
     qc = _qc_for_days(tables, requests.previous_day(wanted))
-    return wind_frequency_rows(qc, wanted)
+    return wind_frequency_rows(qc, wanted, sector_width, speed_width)
 
 
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,10 +181,11 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def precip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily rain of each precipitation request's stations from the report month onward."""
+    """Daily rain of each precipitation request's stations from the report month onward; their coverage is written beside."""
     tables = TableSet(spark, tables_dir)
     wanted = requests.requested_stations(tables.report_requests, "precip")
-    qc = _qc_for_years(tables, requests.report_year(wanted))
+    qc = materialize(_qc_for_years(tables, requests.report_year(wanted)), "report_hours")
+    write_table(coverage_rows(qc, wanted), Store.for_tables(spark, tables_dir).path("reports/precip/station_coverage"))
     return precip_report_rows(qc, wanted)
 
 

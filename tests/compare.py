@@ -7,9 +7,10 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ("logger_lines", "stations", "calibrations", "measures", "report_requests")
+TABLES = ("logger_lines", "stations", "calibrations", "measures", "report_requests", "crew_requests")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -26,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         try:
             return _norm(v.item())
