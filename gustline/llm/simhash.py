@@ -62,6 +62,11 @@ def covering_masks(radius: int, seed: int = 9) -> list[int]:
     return masks
 
 
+def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of signed 64-bit fingerprints; counted unsigned, as numpy counts the absolute value of signed ones."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) between nodes of `prints` (node, fingerprint; fingerprints distinct) that join all pairs within `radius`.
 
@@ -99,7 +104,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         bounds = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
         sizes = np.diff(bounds)
         pairs = bounds[:-1][sizes == 2]
-        close = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= radius]
+        close = pairs[distance(bits[pairs], bits[pairs + 1]) <= radius]
         found = [np.stack([node[close], node[close + 1]], 1)]
         found += [forest(node[a:b], bits[a:b], radius) for a, b in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2])]
         return pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found).T)), ["a", "b"])
@@ -114,7 +119,7 @@ def forest(node: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarray:
         front, waiting = waiting[:1], waiting[1:]
         while len(front) and len(waiting):
             at, front = front[0], front[1:]
-            near = np.bitwise_count(bits[waiting] ^ bits[at]) <= radius
+            near = distance(bits[waiting], bits[at]) <= radius
             if near.any():
                 links.append(np.stack([np.full(near.sum(), node[at]), node[waiting[near]]], 1))
                 front, waiting = np.concatenate([front, waiting[near]]), waiting[~near]

@@ -157,6 +157,15 @@ def test_large_group_of_near_fingerprints_stays_linked(spark, monkeypatch):
     assert {r.component for r in simhash.components(links).collect()} == {0}
 
 
+def test_near_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
+    top, pairs = -(1 << 63), [(0, 1), (255 << 20, 1 << 30), (255 << 40, 3 << 9)]
+    rows = [(2 * k + side, (low ^ change ^ top) if side else low) for k, (low, change) in enumerate(pairs) for side in (0, 1)]
+    links = simhash.near_links(spark.createDataFrame(rows, "node bigint, fingerprint bigint"), 3)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(0, 1), (2, 3), (4, 5)}
+    node, bits = np.arange(3), np.array([0, 1 | top, 6 | top])
+    assert simhash.forest(node, bits, 3).tolist() == [[0, 1], [0, 2]]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, tables):
     found = sharding.sharded_documents(spark, tables).collect()
     by_shard = {s: sorted(r.slot for r in found if r.shard == s) for s in range(8)}
