@@ -12,7 +12,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -104,12 +104,12 @@ class PieceModel:
         A second segmentation has an edge that the best one lacks, so the best path through such an edge is the second.
         """
         edges, forward, last = self.lattice(SPACE + word)
-        at, path, ids = len(word) + 1, set(), ()
+        at, path, parts = len(word) + 1, set(), []
         backward = [-np.inf] * at + [0.0]
         while at:
             path.add(last[at])
             at, _, _, piece = edges[last[at]]
-            ids = piece + ids
+            parts.append(piece)
         second = -np.inf
         for k in range(len(edges) - 1, -1, -1):
             start, end, score, _ = edges[k]
@@ -118,7 +118,7 @@ class PieceModel:
                 backward[start] = score
             if k not in path and forward[start] + score > second:
                 second = forward[start] + score
-        return word, forward[-1], forward[-1] - second, ids
+        return word, forward[-1], forward[-1] - second, tuple(i for piece in reversed(parts) for i in piece)
 
     def edges_of(self, letters: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Edges (start, end, score, id) of the lattices of many words; a letter without a piece has id -1."""
@@ -187,21 +187,31 @@ class PieceModel:
         self.known.update((self.solved[k][0], k) for k in range(len(self.known), len(self.solved)))
 
     def segment(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The `best` segmentations of a space mark and `word` as (score, ids), best first."""
+        """The `best` segmentations of a space mark and `word` as (score, ids), best first.
+
+        A partial path is a chain of links (ids, rest of the path), so paths share what they have in common. The n-th path
+        that leaves a position is its n-th best, so none after the first `best` can be part of a result.
+        """
         _, score, _, first = self.solve(word)
         edges, forward, _ = self.lattice(SPACE + word)
         ending: list[list[tuple[int, int, float, tuple[int, ...]]]] = [[] for _ in forward]
         for edge in edges:
             ending[edge[1]].append(edge)
-        heap: list[tuple[float, tuple[int, ...], int, float]] = [(-forward[-1], (), len(word) + 1, 0.0)]
+        left, order = [self.best] * len(forward), count()
+        heap: list[tuple[float, int, int, float, tuple | None]] = [(-forward[-1], len(word) + 1, next(order), 0.0, None)]
         done: list[tuple[float, tuple[int, ...]]] = []
         while heap and len(done) < self.best:
-            _, ids, at, behind = heapq.heappop(heap)
+            _, at, _, behind, path = heapq.heappop(heap)
             if not at:
-                done.append((behind, ids))
-                continue
-            for start, _, own, piece in ending[at]:
-                heapq.heappush(heap, (-(forward[start] + own + behind), piece + ids, start, behind + own))
+                ids: list[int] = []
+                while path:
+                    ids += path[0]
+                    path = path[1]
+                done.append((behind, tuple(ids)))
+            elif left[at]:
+                left[at] -= 1
+                for start, _, own, piece in ending[at]:
+                    heapq.heappush(heap, (-(forward[start] + own + behind), start, next(order), behind + own, (piece, path)))
         return [(score, first), *[x for x in done if x[1] != first]][: self.best]
 
     def ways_of(self, code: int) -> list[tuple[float, tuple[int, ...]]]:

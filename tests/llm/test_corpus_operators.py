@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -202,6 +203,19 @@ def test_piece_segmentations_are_the_best_and_decode(spark, tables):
     assert found == sorted((r[0], zlib.crc32((r[1] or "").encode())) for r in make_rows())
 
 
+def test_long_text_without_spaces_needs_little_memory():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 4)
+    rng = random.Random(8)
+    for text in ("".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789\t") for _ in range(8000)), "ab" * 4000):
+        tracemalloc.start()
+        found = model.segment(text)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 60e6
+        assert len({ids for _, ids in found}) == 4 and [s for s, _ in found] == pytest.approx(sorted((s for s, _ in found), reverse=True))
+        assert all(model.decode(np.array(ids)) == text for _, ids in found)
+
+
 def test_words_solved_together_equal_words_solved_alone():
     model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 4)
     words = ["", "a", "the", "internationally", "x\ny", "▁▁", "a▁b", "né", "漢字かな", "🙂🙂", "\x00", "aaaaaaaaaaaa", "Zq9#;%"]
