@@ -1,43 +1,64 @@
 """Sharding by balanced label propagation.
 
 Documents that belong together (here: of equal text) are linked through their groups. They start in arbitrary shards; in
-each round every document looks for the shard that holds most of its groups' members and moves there if that shard has
-room, so groups gather and fewer links are cut. Documents without links then fill the shards to equal counts.
+each round every document looks for the shard that holds most of its groups' members and has room for the others, and
+moves there, so groups gather and fewer links are cut. A group larger than any shard is cut in any case, so its members
+give way to whole groups. Documents without links then fill the shards to equal counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import materialize, number_within
+from gustline.llm.storage import bucket_count, materialize, number_within
+
+#: Groups up to this size, or a thousandth of all rows, are numbered by one task.
+SMALL = 1000
+
+
+def in_whole_groups(spark: SparkSession, total: int) -> Column:
+    """Buckets that number the members of a group in a row, groups larger than a shard last."""
+    count = F.lit(bucket_count(spark))
+    large = F.col("members") > max(SMALL, total // 1000)
+    own = F.pmod(F.xxhash64("node"), count)
+    return F.struct(F.coalesce("huge", F.lit(True)), F.when(F.col("lead").isNull(), own).otherwise(F.pmod(F.xxhash64("lead"), count)), F.when(large, own + 1).otherwise(0))
 
 
 def propagate(links: DataFrame, capacity: list[int], rounds: int = 8) -> DataFrame:
-    """(node, shard) for the nodes of `links` (node, group), no shard beyond its capacity by moves.
+    """(node, lead, members, huge, shard) for the nodes of `links` (node, group), where `lead` is a group with so many members.
 
-    Votes are counted per group and shard, never per pair. Ties follow a hash of the group, so members agree. Ends when
-    nobody moves, or after `rounds`.
+    Moves keep each shard within its capacity, not counting members of `huge` groups, which exceed every shard. Votes are
+    counted per group and shard, never per pair. Ties follow a hash of the group, so members agree. Ends when nobody
+    moves, or after `rounds`.
     """
-    shards = len(capacity)
+    spark, shards = links.sparkSession, range(len(capacity))
     links = materialize(links)
-    state = materialize(links.groupBy("node").agg(F.min("group").alias("lead")).withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")))
+    lead = links.join(links.groupBy("group").agg(F.count("*").alias("members")), "group").groupBy("node").agg(F.min(F.struct("group", "members")).alias("lead"))
+    state = lead.select("node", F.col("lead.group").alias("lead"), F.col("lead.members").alias("members"), (F.col("lead.members") > max(capacity)).alias("huge"))
+    state = materialize(state.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(len(capacity))).cast("int")))
     for _ in range(rounds):
-        filled = {r[0]: r[1] for r in state.groupBy("shard").count().collect()}
-        free = [c - filled.get(s, 0) for s, c in enumerate(capacity)]
-        votes = links.join(state, "node").groupBy("group", "shard").agg(F.count("*").alias("votes"))
-        votes = votes.groupBy("group").agg(F.collect_list(F.struct("shard", "votes")).alias("votes"))
-        heard = links.join(votes, "group").select("node", F.explode("votes").alias("v")).groupBy("node", F.col("v.shard").alias("to")).agg(F.sum("v.votes").alias("votes"))
-        roomy = F.get(F.array([F.lit(x > 0) for x in free]), "to")
-        choice = heard.join(state, "node").where(roomy | (F.col("to") == F.col("shard")))
-        best = choice.groupBy("node", "lead", "shard").agg(F.max_by("to", F.struct("votes", F.xxhash64("lead", "to"))).alias("to"))
+        filled = {r[0]: r[1:] for r in state.groupBy("shard").agg(F.count("*"), F.count_if(~F.col("huge"))).collect()}
+        free = [[max(0, c - filled.get(s, (0, 0))[k]) for s, c in enumerate(capacity)] for k in (0, 1)]
+        room = [F.when(F.col("huge"), free[0][s]).otherwise(free[1][s]) for s in shards]
+        votes = links.join(state.select("node", "shard"), "node").groupBy("group").agg(*[F.count_if(F.col("shard") == s).alias(f"v{s}") for s in shards])
+        heard = links.join(votes, "group").groupBy("node").agg(*[F.sum(f"v{s}").alias(f"v{s}") for s in shards])
+        heard = heard.withColumn("all", sum((F.col(f"v{s}") for s in shards), F.lit(0))).join(state, "node")
+        options = []
+        for s in shards:
+            held, fits = F.col(f"v{s}"), F.col("all") - F.col(f"v{s}") <= room[s]
+            option = F.struct(fits.alias("fits"), held.alias("votes"), (room[s] > 0).alias("roomy"), F.xxhash64("lead", F.lit(s)).alias("tie"), F.lit(s).alias("to"))
+            options.append(F.when((F.col("shard") == s) | fits | ((held > 0) & (room[s] > 0)), option))
+        best = heard.select(*state.columns, F.array_max(F.array(*options)).alias("best")).select(*state.columns, "best.fits", "best.to")
         movers = materialize(best.where("to <> shard"))
-        room = F.get(F.array([F.lit(max(0, x)) for x in free]), "to")
-        moved = materialize(number_within(movers, ["to"], ["lead", "node"], "turn").where(F.col("turn") < room).select("node", "to"))
+        turns = number_within(movers, ["to", "huge"], ["lead", "node"], "turn", in_whole_groups(spark, sum(capacity)))
+        turns = materialize(turns.withColumn("room", F.get(F.array(*room), "to")))
+        cut = turns.where("turn = room and fits").select("to", "lead")
+        moved = materialize(turns.where("turn < room").join(F.broadcast(cut), ["to", "lead"], "left_anti").select("node", "to"))
         if moved.isEmpty():
             break
-        state = materialize(state.join(moved, "node", "left").select("node", "lead", F.coalesce("to", "shard").alias("shard")))
-    return state.select("node", "shard")
+        state = materialize(state.join(moved, "node", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to"))
+    return state
 
 
 def shard_documents(docs: DataFrame, links: DataFrame, shards: int = 8) -> DataFrame:
@@ -47,11 +68,12 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int = 8) -> DataF
     """
     total = docs.count()
     target = [total // shards + (s < total % shards) for s in range(shards)]
+    whole = in_whole_groups(docs.sparkSession, total)
     placed = docs.join(propagate(links, target), "node", "left")
-    placed = materialize(number_within(materialize(placed.withColumn("__set", F.coalesce("shard", F.lit(-1)))), ["__set"], ["node"], "slot"))
+    placed = materialize(number_within(materialize(placed.withColumn("__set", F.coalesce("shard", F.lit(-1)))), ["__set"], ["lead", "node"], "slot", whole))
     stays = F.col("shard").isNotNull() & (F.col("slot") < F.get(F.array([F.lit(t) for t in target]), "__set"))
     kept = {r[0]: r[1] for r in placed.where(stays).groupBy("shard").count().collect()}
-    rest = number_within(materialize(placed.where(~F.coalesce(stays, F.lit(False))).drop("shard", "slot").withColumn("__all", F.lit(0))), ["__all"], ["node"], "__turn")
+    rest = number_within(materialize(placed.where(~F.coalesce(stays, F.lit(False))).drop("shard", "slot").withColumn("__all", F.lit(0))), ["__all"], ["lead", "node"], "__turn", whole)
     shard, slot, before = F.lit(None).cast("int"), F.lit(None).cast("bigint"), 0
     for s, t in enumerate(target):
         held = kept.get(s, 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -35,14 +35,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def number_within(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+def bucket_count(spark: SparkSession) -> int:
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def number_within(df: DataFrame, keys: list[str], order: list[str], name: str, bucket: Column | None = None) -> DataFrame:
     """Add column `name`: 0, 1, 2, ... without gaps within each group of `keys`.
 
     A group is cut into buckets by a hash of `order`, numbered apart and shifted by the sizes of the buckets before,
-    so that a group holding most rows still spreads over all tasks. `df` is read twice: pass a stored table.
+    so that a group holding most rows still spreads over all tasks. `bucket` cuts them otherwise: its values are numbered
+    in their order. `df` is read twice: pass a stored table.
     """
-    buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = df.withColumn("__bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    cut = df.withColumn("__bucket", F.pmod(F.xxhash64(*order), F.lit(bucket_count(df.sparkSession))) if bucket is None else bucket)
     group = [*keys, "__bucket"]
     before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = cut.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__shift"))

@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +177,18 @@ def test_shards_are_even_and_keep_copies_together(spark, tables):
     assert len(copies) == 1
 
 
+def test_small_groups_stay_whole_beside_one_that_exceeds_a_shard(spark):
+    groups = [0] * 400 + [1 + k // 2 for k in range(400)] + [1000 + k // 3 for k in range(300)]
+    docs = spark.createDataFrame([(k,) for k in range(1200)], "node bigint")
+    links = spark.createDataFrame(list(enumerate(groups)), "node bigint, group bigint")
+    shard = {r.node: r.shard for r in sharding.shard_documents(docs.transform(sharding.materialize), links).collect()}
+    assert sorted(Counter(shard.values()).values()) == [150] * 8
+    places = {}
+    for node, group in enumerate(groups):
+        places.setdefault(group, set()).add(shard[node])
+    assert [g for g, found in places.items() if g and len(found) > 1] == []
+
+
 def test_fingerprints_estimate_shared_shingles(spark, tables):
     docs = sorted({(r[0], r[1] or "") for r in make_rows()})
     found = {r.doc_id: r for r in minhash.document_fingerprints(spark, tables).collect()}
