@@ -67,13 +67,14 @@ def to_hex(bins: Column) -> Column:
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add `next`, a struct of `columns` of the row with the next doc_id; the last row's is the first row.
 
-    Ids are cut into ranges of equal width, ordered apart. The first rows of a range also visit the range before it, so
-    no task orders all rows.
+    Ids are cut into ranges of about equal row counts, however they are spread, and ordered apart. The first rows of a
+    range also visit the range before it, so no task orders all rows.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
-    place = F.floor((F.col("doc_id") - low) / width).cast("bigint")
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * ranges))).first()[0] or []
+    cuts = F.array(*[F.lit(b).cast("bigint") for b in sorted(set(bounds))]).cast("array<bigint>")
+    place = F.size(F.filter(cuts, lambda b: b < F.col("doc_id"))).cast("bigint")
     heads = docs.groupBy(place.alias("range")).agg(F.min("doc_id").alias("doc_id")).collect()
     order = sorted((r["range"], r["doc_id"]) for r in heads)
     visits = [(head, order[k - 1][0], k == 0) for k, (_, head) in enumerate(order)]

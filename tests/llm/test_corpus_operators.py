@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gustline.llm import language_id, minhash, neighbours, packing, pieces, quality, sharding, simhash, substring_dedup, token_files
@@ -202,6 +203,18 @@ def test_fingerprints_estimate_shared_shingles(spark, tables):
         assert abs(row.near_edited - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.25
 
 
+def test_far_off_ids_leave_the_order_spread_over_tasks(spark):
+    ids = [*range(400), 1 << 60]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        paired = minhash.with_next(spark.createDataFrame([(k,) for k in ids], "doc_id bigint"), ["doc_id"])
+        rows = paired.select("doc_id", "next.doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((a, b) for a, b, _ in rows) == list(zip(ids, [*ids[1:], ids[0]]))
+    assert max(Counter(task for *_, task in rows).values()) < 200
+
+
 def test_piece_segmentations_are_the_best_and_decode(spark, tables):
     model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 4)
 
