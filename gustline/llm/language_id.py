@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.storage import in_fold
@@ -97,24 +97,34 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(list(coded), classes, np.array(roots, np.int64), np.array(edges, np.int64).reshape(-1, 3).T, n, bits)
 
 
-def train(docs: DataFrame, texts_per_language: int = 48, window_chars: int = 1000) -> LanguageModel:
-    """Learn every non-null `lang` of the documents outside the held-out fold.
+def labelled_windows(docs: DataFrame, texts_per_language: int, window_chars: int = 1000) -> list[Row]:
+    """(lang, n, doc_id, part): per non-null `lang` a bounded draw of the documents outside the held-out fold.
 
-    The model rests on a bounded sample: per language the `texts_per_language` documents with the smallest id hash, one
-    window of at most `window_chars` characters from each, at a place drawn from the same hash.
+    They are the `texts_per_language` documents with the smallest id hash, numbered by it from 1, with one window of at most
+    `window_chars` characters from each, at a place drawn from the same hash.
     """
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id")) & (F.length("text") > 0))
     draw = F.xxhash64("doc_id")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("__n", F.row_number().over(first)).where(F.col("__n") <= texts_per_language)
+    first = Window.partitionBy("lang").orderBy(draw, "doc_id")
+    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts_per_language)
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - window_chars, F.lit(0)) + 1)
-    rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", F.substring("text", start.cast("int"), F.lit(window_chars)).alias("part")).collect()
+    part = F.substring("text", start.cast("int"), F.lit(window_chars)).alias("part")
+    return known.join(F.broadcast(chosen.groupBy("doc_id").agg(F.min("n").alias("n"))), "doc_id").select("lang", "n", "doc_id", part).collect()
+
+
+def learn(windows: list[Row]) -> LanguageModel:
+    """A model of each language in these windows."""
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.part)):
+    for row in sorted(windows, key=lambda r: (r.lang, r.doc_id, r.part)):
         samples.setdefault(row.lang, []).append(row.part)
     return build_model({k: " ".join(v) for k, v in samples.items()})
 
 
+def train(docs: DataFrame, texts_per_language: int = 48) -> LanguageModel:
+    """Learn every non-null `lang` of the documents outside the held-out fold, from a bounded draw of their text."""
+    return learn(labelled_windows(docs, texts_per_language))
+
+
 def count_phrases(model: LanguageModel, table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Phrases that each text needs in each language. A phrase also ends where a block of `BLOCK` bytes ends."""
     lengths = np.diff(offsets)
@@ -139,12 +149,29 @@ def count_phrases(model: LanguageModel, table: np.ndarray, data: np.ndarray, off
     return out
 
 
+def phrase_limits(model: LanguageModel, windows: list[Row], share: float = 0.99, margin: float = 1.4) -> dict[str, float]:
+    """Phrases per byte up to which a text counts as written in each language.
+
+    Taken from `windows` that the model did not learn: `margin` times the rate that a `share` of a language's own texts
+    keep to. Text in a language that was never learned needs more phrases than that in any other. A language with fewer
+    than 20 such windows takes the greatest limit of the others; without any, all texts pass.
+    """
+    table, limits = model.table(), {}
+    for k, lang in enumerate(model.languages):
+        own = pa.array([row.part for row in windows if row.lang == lang], pa.string())
+        if len(own) >= 20:
+            data, offsets = text_bytes(own)
+            limits[lang] = margin * float(np.quantile(count_phrases(model, table, data, offsets)[:, k] / np.diff(offsets), share))
+    widest = max(limits.values(), default=float("inf"))
+    return {lang: limits.get(lang, widest) for lang in model.languages}
+
+
 def predictor(spark: SparkSession, model: LanguageModel):
     """A column function: text to struct(lang, score, phrase_rate).
 
     `score` is the share of the best language when each is weighted by its code length, and `phrase_rate` the phrases
     per byte it needs: near 1 where no learned language explains the text. Texts that are null or have no letter are
-    `und` with score 0; ties go to the first language by name.
+    `und` with score 0; ties go to the first language by name. A filter on the result does not run the model again.
     """
     shared = spark.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("phrase_rate", pa.float64())])
@@ -169,7 +196,7 @@ def predictor(spark: SparkSession, model: LanguageModel):
         none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(1.0).alias("phrase_rate"))
         if not model.languages:
             return none
-        return F.when(lettered, predict(text)).otherwise(none)
+        return F.when(lettered, predict.asNondeterministic()(text)).otherwise(none)
 
     return column
 
@@ -181,8 +208,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", in_fold(F.col("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.phrase_rate")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, most_phrases: float = 0.6) -> DataFrame:
-    """Drop documents without letters and those that no learned language explains; name the language where it was null."""
-    found = docs.withColumn("__found", predictor(spark, train(docs))(F.col("text")))
-    kept = found.where((F.col("__found.lang") != UNDETERMINED) & (F.col("__found.phrase_rate") <= most_phrases))
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, learned: int = 48, measured: int = 256) -> DataFrame:
+    """Drop documents without letters and those that no learned language explains; name the language where it was null.
+
+    Per language `learned` labelled texts make the model and `measured` others the limit of what it explains.
+    """
+    windows = labelled_windows(docs, learned + measured)
+    model = learn([row for row in windows if row.n <= learned])
+    limits = phrase_limits(model, [row for row in windows if row.n > learned])
+    found = docs.withColumn("__found", predictor(spark, model)(F.col("text")))
+    limit = F.coalesce(*[F.when(F.col("__found.lang") == lang, F.lit(most)) for lang, most in limits.items()], F.lit(0.0))
+    kept = found.where((F.col("__found.lang") != UNDETERMINED) & (F.col("__found.phrase_rate") <= limit))
     return kept.withColumn("lang", F.coalesce("lang", "__found.lang")).drop("__found")

@@ -8,7 +8,11 @@ piece left. The pieces then take their places by their rank among those of their
 
 from __future__ import annotations
 
+import logging
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 from gustline.llm.storage import materialize, number_within
 from gustline.llm.tokens import default_tokenizer, worker_encoder
 
+log = logging.getLogger(__name__)
+
 #: How often a filling is used, and its pieces as (length, number).
 Filling = tuple[int, list[tuple[int, int]]]
 
@@ -66,64 +72,103 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return [x for groups in open_bins.values() for x in groups]
 
 
-def fillings(counts: np.ndarray, room: int, waste: int, steps: int = 400) -> list[tuple[int, list[int]]]:
-    """Undominated ways to fill `room` that leave at most `waste`, least waste first.
+def fillings(left: np.ndarray, room: int, waste: int) -> Iterator[list[int]]:
+    """All undominated ways to fill `room` with pieces of `left` that leave at most `waste`, least waste first.
 
-    A piece that fits exactly dominates all others, and a filling that still has room for a piece is dominated by the
-    one with that piece added. The enumeration goes from long to short and ends after `steps` tries.
+    A piece that fits exactly dominates all others, and a filling that still has room for a piece is dominated by the one
+    with that piece added. Sums that the shorter pieces can reach are kept as bits, so the walk from long to short pieces
+    never meets a dead end.
+    """
+    if room == 0 or left[room]:
+        yield [room] * (room > 0)
+        return
+    sizes, within = np.flatnonzero(left[: room + 1]).tolist(), (1 << (room + 1)) - 1
+    reach = [1]
+    for size in sizes:
+        sums, more, step = reach[-1], min(int(left[size]), room // size), 1
+        while more:
+            step = min(step, more)
+            sums |= sums << (step * size) & within
+            more, step = more - step, 2 * step
+        reach.append(sums)
+    for total in range(room, max(room - waste, 0) - 1, -1):
+        stack = [(total, len(sizes), [])] if reach[-1] >> total & 1 else []
+        while stack:
+            rest, k, items = stack.pop()
+            while k and rest and reach[k - 1] >> rest & 1 and sizes[k - 1] > rest:
+                k -= 1
+            if rest == 0:
+                if not any(left[s] > items.count(s) for s in sizes[: bisect_right(sizes, room - total)]):
+                    yield items
+                continue
+            size = sizes[k - 1]
+            for number in range(min(int(left[size]), rest // size) + 1):
+                if reach[k - 1] >> (rest - number * size) & 1:
+                    stack.append((rest - number * size, k - 1, items + [size] * number))
+
+
+def in_portions(left: np.ndarray, room: int, waste: int) -> Iterator[list[int]]:
+    """The same fillings, found anew for each larger portion, so that a search waiting at many bins holds few of them.
+
+    `left` must be as it was whenever the next filling is asked for.
     """
-    if room == 0 or counts[room]:
-        return [(0, [room] * (room > 0))]
-    found, sizes = [], np.flatnonzero(counts[: room + 1])
-    stack = [(room, room, [])]
-    while stack and steps:
-        steps -= 1
-        rest, most, items = stack.pop()
-        at = np.searchsorted(sizes, min(rest, most), "right")
-        options = [s for s in sizes[max(0, at - 12) : at].tolist() if items.count(s) < counts[s]]
-        if counts[rest] > items.count(rest) and rest <= most and rest:
-            found.append((0, [*items, rest]))
-        elif options:
-            stack += [(rest - s, s, [*items, s]) for s in options]
-        elif rest <= waste and not any(items.count(s) < counts[s] for s in sizes[: np.searchsorted(sizes, rest, "right")].tolist()):
-            found.append((rest, items))
-    return sorted(found, key=lambda x: (x[0], len(x[1])))[:8]
+    done, portion = 0, 1
+    while found := list(islice(fillings(left, room, waste), done, done + portion)):
+        yield from found
+        done, portion = done + len(found), 8 * portion
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, nodes: int = 20_000) -> list[Filling]:
-    """The fewest sequences found for `counts[length]` pieces of each length; `nodes` bounds the search.
+    """The fewest sequences found for `counts[length]` pieces of each length; `nodes` bounds the fillings tried.
 
     Depth-first: complete a bin around the longest piece left, use that filling as often as the counts allow, and turn
-    back where the waste so far rules out a plan shorter than the best one known.
+    back where the waste so far rules out a plan shorter than the best one known. One histogram serves the whole search:
+    each step is taken back before the next is tried.
     """
-    counts = np.asarray(counts, np.int64)
-    best, total = best_fit(counts, capacity), int((counts * np.arange(len(counts))).sum())
-    fewest, least = sum(n for n, _ in best), lower_bound(counts, capacity)
-    stack: list[tuple[np.ndarray, int, int, tuple | None]] = [(counts, 0, 0, None)] if fewest > least else []
-    while stack and nodes and fewest > least:
+    left = np.asarray(counts, np.int64).copy()
+    best, total = best_fit(left, capacity), int((left * np.arange(len(left))).sum())
+    fewest, least = sum(n for n, _ in best), lower_bound(left, capacity)
+    wasted, path, open_bins = 0, [], []
+
+    def complete_longest() -> None:
+        longest, allowed = int(np.flatnonzero(left)[-1]), (fewest - 1) * capacity - total - wasted
+        if allowed >= 0:
+            left[longest] -= 1
+            open_bins.append((longest, in_portions(left, capacity - longest, allowed)))
+
+    def take(step: Filling, sign: int) -> int:
+        times, items = step
+        for size, number in items:
+            left[size] -= sign * times * number
+        return sign * times * (capacity - sum(size * number for size, number in items))
+
+    if fewest > least:
+        complete_longest()
+    while open_bins and nodes and fewest > least:
         nodes -= 1
-        left, wasted, bins, path = stack.pop()
-        allowed = (fewest - 1) * capacity - total - wasted
-        if allowed < 0 or bins >= fewest:
+        longest, ways = open_bins[-1]
+        if len(path) == len(open_bins):
+            wasted += take(path.pop(), -1)
+            left[longest] -= 1
+        items = next(ways, None)
+        left[longest] += 1
+        if items is None:
+            open_bins.pop()
             continue
-        present = np.flatnonzero(left)
-        if not len(present):
-            fewest, best = bins, []
-            while path:
-                path, step = path
-                best.append(step)
+        numbers, waste = Counter([longest, *items]), capacity - longest - sum(items)
+        times = min(int(left[size]) // number for size, number in numbers.items())
+        if waste:
+            times = min(times, ((fewest - 1) * capacity - total - wasted) // waste)
+        if times <= 0:
+            left[longest] -= 1
             continue
-        largest = int(present[-1])
-        rest = left.copy()
-        rest[largest] -= 1
-        for waste, items in reversed(fillings(rest, capacity - largest, allowed)):
-            sizes, numbers = np.unique([largest, *items], return_counts=True)
-            times = int((left[sizes] // numbers).min())
-            times = min(times, allowed // waste) if waste else times
-            if times:
-                after = left.copy()
-                after[sizes] -= times * numbers
-                stack.append((after, wasted + times * waste, bins + times, (path, (times, list(zip(sizes.tolist(), numbers.tolist()))))))
+        path.append((times, list(numbers.items())))
+        wasted += take(path[-1], 1)
+        if left.any():
+            complete_longest()
+        else:
+            fewest, best = sum(n for n, _ in path), list(path)
+    log.info("%d sequences; no plan has fewer than %d", fewest, least)
     return best
 
 
