@@ -10,6 +10,7 @@ the map side, so a hot key reaches the shuffle as one row per map task).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -103,20 +104,31 @@ def in_year(records: DataFrame, year: int | None) -> DataFrame:
     return records.where(F.col("x2") == F.lit(float(year)))
 
 
-def lines_of_year(lines: DataFrame, year: int | None) -> DataFrame:
-    """Raw lines whose year field parses to ``year`` (any whole year when None), tested before the full parse.
+def _raw_field(position: int) -> Column:
+    """One field of a raw line by the same number rule as the full parse."""
+    return finite_or_null(parse_number(F.try_element_at(F.split(F.col("line"), ",", position + 1), F.lit(position))))
 
-    Only the second field is cut out and read, by the same number rule as the
-    full parse, so the test is cheap and exact: every record it keeps has
-    ``x2`` equal to the year, and every record it drops has not. Filtering the
-    raw lines keeps the year test out of the 28-field parse, where the
-    optimizer would otherwise repeat the parse for each use of the year.
+
+def lines_of_year(lines: DataFrame, year: int | Sequence[int] | None) -> DataFrame:
+    """Raw lines whose year field parses to ``year`` (one, several, or any whole year when None), tested before the full parse.
+
+    Only the second field is cut out and read, so the test is cheap and exact:
+    every record it keeps has ``x2`` equal to the year, and every record it
+    drops has not. Filtering the raw lines keeps the year test out of the
+    28-field parse, where the optimizer would otherwise repeat the parse for
+    each use of the year.
     """
-    second = F.try_element_at(F.split(F.col("line"), ",", 3), F.lit(2))
-    x2 = finite_or_null(parse_number(second))
     if year is None:
-        return lines.where(year_value_ok(x2))
-    return lines.where(x2 == F.lit(float(year)))
+        return lines.where(year_value_ok(_raw_field(2)))
+    years = [year] if isinstance(year, int) else year
+    return lines.where(_raw_field(2).isin(*[float(y) for y in years]))
+
+
+def lines_of_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Raw lines whose leading fields equal a row of ``keys`` (x1, x2 or x1, x2, x3), matched before the full parse."""
+    names = keys.columns
+    cut = lines.select("*", *[_raw_field(int(name[1:])).alias(name) for name in names])
+    return cut.join(bounded_side(keys), names, "left_semi").select(*lines.columns)
 
 
 def is_rain_shape(prefix: str = "") -> Column:
@@ -156,6 +168,31 @@ def split_lost(records: DataFrame) -> DataFrame:
     return candidates.join(keys, _matches_rain(candidates, keys), "left_semi")
 
 
+def label_stages(records: DataFrame) -> DataFrame:
+    """Each distinct record with the last stage of raw processing that it reaches, in column ``stage``.
+
+    ``rain``; ``lost`` (a rain record has its first five fields); ``rejected`` (unusable key); ``repeated`` (a later
+    delivery of a station hour); ``off_hour``; ``hourly`` (a row of the hourly table). One join and one window settle all
+    stages, so the outputs and counts of a run read them from here. ``records`` is read twice: pass a stored table.
+    """
+    keys = _rain_keys(records).withColumn("same_as_rain", F.lit(True))
+    candidates = records.where(~is_rain_shape())
+    hourly = candidates.join(keys, _matches_rain(candidates, keys), "left").select(*records.columns, "same_as_rain")
+    usable = F.col("same_as_rain").isNull() & F.coalesce(valid_keys_condition(), F.lit(False))
+    key = [F.when(F.col("usable"), F.col(c)) for c in HOURLY_KEY]
+    alone = F.when(~F.col("usable"), F.col("line_id"))
+    first = F.min("line_id").over(Window.partitionBy(*key, alone))
+    staged = hourly.withColumn("usable", usable).withColumn("first", first)
+    stage = (
+        F.when(F.col("same_as_rain"), "lost")
+        .when(~F.col("usable"), "rejected")
+        .when(F.col("line_id") != F.col("first"), "repeated")
+        .when(~on_the_hour_condition(), "off_hour")
+        .otherwise("hourly")
+    )
+    return rain_rows(records).withColumn("stage", F.lit("rain")).unionByName(staged.select(*records.columns, stage.alias("stage")))
+
+
 def fill_missing(hourly: DataFrame) -> DataFrame:
     """Every null field becomes the missing code -999."""
     return hourly.select(

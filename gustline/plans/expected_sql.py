@@ -157,6 +157,44 @@ _WANTED = """wanted AS (
   SELECT DISTINCT request_id, as_of, CAST(s AS BIGINT) AS sta, kind
   FROM (SELECT request_id, as_of, kind, unnest(station_ids) AS s FROM report_requests) WHERE s IS NOT NULL)"""
 
+
+def _archive_ctes() -> str:
+    """The public archive, record by record, and each of its blank cells with the reason."""
+    scaled = {_FIELD_OF[m]: f"coalesce(x{_FIELD_OF[m][1:]} / d_{m}, x{_FIELD_OF[m][1:]})" for m in CALIBRATED_MEASURES}
+    reasons, values = [], []
+    for m, x in _FIELD_OF.items():
+        bounds = " AND ".join(f"{scaled.get(x, x)} {sign} (SELECT valid_{end} FROM measures WHERE variable = '{m}')" for sign, end in ((">=", "min"), ("<=", "max")))
+        outside = "" if m in ("bat", "pan") else f" WHEN NOT ({bounds}) THEN 'out_of_range'"
+        reasons.append(f"CASE WHEN {x} IS NULL OR {x} = -999 THEN 'missing' WHEN {x} = -888 THEN 'not_collected'{outside} END AS why_{m}")
+        values.append(f"{scaled.get(x, x)} AS {m}")
+    key_ok = " AND ".join(f"{x} NOT IN (-999, -888) AND {x} = floor({x}) AND abs({x}) < {limit}" for x, limit in (("x1", 2.0**63), ("x3", 2.0**31), ("x4", 2.0**31)))
+    lists = ", ".join(f"list_filter([{', '.join(f"CASE WHEN why_{m} = '{r}' THEN '{m}' END" for m in MEASURES)}], lambda v: v IS NOT NULL) AS {r}" for r in ("missing", "not_collected", "out_of_range"))
+    usable = ", ".join(f"CASE WHEN why_{m} IS NULL THEN {m} END AS {m}" for m in MEASURES)
+    return f"""kept AS (SELECT * FROM in_year WHERE coalesce({', '.join(_X[5:])}) IS NOT NULL AND {key_ok}
+    QUALIFY row_number() OVER (PARTITION BY x1, x2, x3, x4 ORDER BY line_id) = 1),
+  cells AS (SELECT CAST(x1 AS BIGINT) AS sta, CAST(x2 AS INTEGER) AS year, CAST(x3 AS INTEGER) AS day_of_year,
+    CAST(x4 // 100 - 1 AS INTEGER) AS hour, {', '.join(values)}, {', '.join(reasons)}
+    FROM kept LEFT JOIN divisors ON x1 = station_id WHERE x4 % 100 = 0 AND x4 <> 0),
+  archive AS (SELECT sta, CASE WHEN day_of_year BETWEEN 1 AND dayofyear(make_date(year, 12, 31)) AND hour BETWEEN 0 AND 23
+    THEN CAST(make_date(year, 1, 1) + (day_of_year - 1) AS TIMESTAMP) + to_hours(hour) END AS dt, year, day_of_year, hour, {usable}, {lists} FROM cells)"""
+
+
+_GAPS = f"""hours AS (SELECT a.* FROM archive a JOIN stations s ON a.sta = s.station_id WHERE dt IS NOT NULL),
+  measured AS (SELECT sta, dt, variable, value FROM hours UNPIVOT (value FOR variable IN ({', '.join(m for m in MEASURES if m not in ('bat', 'pan'))}))),
+  gaps AS (SELECT sta, dt, unnest(list_concat(missing, out_of_range)) AS variable FROM hours),
+  apart AS (SELECT a.station_id AS sta, b.station_id AS donor, round(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2), 15) AS distance
+    FROM stations a JOIN stations b ON a.station_id <> b.station_id)"""
+
+_STORMS = """minutes AS (SELECT CAST(x1 AS BIGINT) AS sta, CAST(make_date(CAST(x2 AS INTEGER), 1, 1) + CAST(x3 - 1 AS INTEGER) AS TIMESTAMP)
+    + to_hours(CAST(floor(x4 / 100) AS BIGINT)) + to_minutes(CAST(x4 % 100 AS BIGINT)) AS dt, sum(x5) AS ppt FROM rain
+    WHERE x1 = floor(x1) AND x1 NOT IN (-999, -888) AND x3 = floor(x3) AND x2 BETWEEN 1 AND 9999 AND x3 >= 1
+      AND x3 <= dayofyear(make_date(CAST(CASE WHEN x2 BETWEEN 1 AND 9999 THEN x2 END AS INTEGER), 12, 31))
+      AND x4 = floor(x4) AND x4 BETWEEN 0 AND 2359 AND x4 % 100 < 60 AND x5 > 0 GROUP BY ALL),
+  parted AS (SELECT *, sum(ppt) OVER (PARTITION BY sta ORDER BY dt RANGE BETWEEN CURRENT ROW AND INTERVAL 29 MINUTE FOLLOWING) AS ahead,
+    dt - lag(dt) OVER (PARTITION BY sta ORDER BY dt) >= INTERVAL 6 HOUR AS breaks FROM minutes),
+  numbered AS (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY sta ORDER BY dt) AS storm FROM parted)"""
+
 _COUNT_KEY = "CASE WHEN {x} = floor({x}) THEN {x} END"
 
 
@@ -376,6 +414,19 @@ def _statements() -> dict[str, str]:
     out["stream_ingest_hourly"] = _with(None, "SELECT * FROM hourly_raw")
     out["stream_daily_weather"] = out["daily_weather"]
     out["stream_high_wind_alerts"] = out["high_wind_days"]
+    archive = _archive_ctes()
+    out["publish_hourly_archive"] = _all_years(archive, "SELECT * FROM archive")
+    out["fill_gaps_from_neighbours"] = _all_years(
+        f"{archive},\n{_GAPS}",
+        "SELECT g.sta, g.dt, g.variable, l.sta AS donor, l.value FROM gaps g JOIN measured l ON l.dt = g.dt AND l.variable = g.variable "
+        "JOIN apart p ON p.sta = g.sta AND p.donor = l.sta "
+        "QUALIFY row_number() OVER (PARTITION BY g.sta, g.dt, g.variable ORDER BY distance, l.sta) = 1",
+    )
+    out["storm_events"] = _all_years(
+        _STORMS,
+        "SELECT sta, min(dt) AS start_dt, max(dt) AS end_dt, count(*) AS rain_minutes, sum(ppt) AS total_mm, max(ahead) AS peak_30min_mm "
+        "FROM numbered GROUP BY sta, storm",
+    )
     return out
 
 

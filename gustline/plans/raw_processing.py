@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import RAW_FIELDS
@@ -57,7 +57,7 @@ class RawStages:
         """The year's de-duplicated records, materialised once in the checkpoint folder.
 
         Lines are first kept by their year field alone and, when ``only_keys``
-        is given, by station, year and day right after parsing: every later
+        is given, by station, year and day, before they are parsed: every later
         rule groups or matches on keys that include those, so this gives
         exactly their rows of the full run. Both sides of the rain split and
         every later stage read the materialised copy, so each line is parsed
@@ -65,10 +65,10 @@ class RawStages:
         """
         if self.records is not None:
             return self.records
-        parsed = ingest.parse_logger_lines(ingest.lines_of_year(self.lines, self.year))
+        lines = ingest.lines_of_year(self.lines, self.year)
         if self.only_keys is not None:
-            parsed = parsed.join(bounded_side(self.only_keys), self.only_keys.columns, "left_semi")
-        return materialize(ingest.dedup_exact(parsed), "records")
+            lines = ingest.lines_of_keys(lines, self.only_keys)
+        return materialize(ingest.dedup_exact(ingest.parse_logger_lines(lines)), "records")
 
     @cached_property
     def rain(self) -> DataFrame:
@@ -208,14 +208,15 @@ def dedup_counts(parsed: DataFrame, deduplicated: DataFrame) -> DataFrame:
     )
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    """Lines whose field count is not a known layout, or whose key fields are missing or not whole."""
+def malformed_reason() -> Column:
+    """Why a parsed line is malformed: its field count is no known layout, or a key field is missing or not whole; else null."""
     keys_ok = is_whole(F.col("x1")) & is_whole(F.col("x2")) & is_whole(F.col("x3")) & is_whole(F.col("x4"))
-    reason = (
-        F.when(~F.col("field_count").isin(5, 27, 28), F.lit("field_count"))
-        .when(~keys_ok, F.lit("key"))
-    )
-    return parsed.select("line_id", "file_name", "field_count", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return F.when(~F.col("field_count").isin(5, 27, 28), F.lit("field_count")).when(~keys_ok, F.lit("key"))
+
+
+def malformed(parsed: DataFrame) -> DataFrame:
+    """Malformed lines with the reason."""
+    return parsed.select("line_id", "file_name", "field_count", malformed_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 @dataclass

@@ -7,10 +7,11 @@ from gustline.sources.sinks import (
     write_table,
     write_text_export,
 )
-from gustline.sources.tables import TableSet, read_logger_files, read_text_export
+from gustline.sources.tables import TableSet, read_fetched_copies, read_logger_files, read_text_export
 
 __all__ = [
     "TableSet",
+    "read_fetched_copies",
     "read_logger_files",
     "read_text_export",
     "write_by_year",

@@ -69,8 +69,7 @@ def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
     modification time. Ids and line numbers are computed without gathering a
     file in one task: each scan partition counts its lines per file, running
     sums over those few counts (one row per input split) give each split's
-    first id and first line number, and a broadcast join puts them back on
-    the lines.
+    first id and first line number, and a join puts them back on the lines.
     """
     raw = (
         spark.read.text(path)
@@ -83,7 +82,7 @@ def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
         .withColumn("part", F.shiftright("row_id", 33))
     )
-    # One row per (file, scan partition): a bounded table, one row per input split.
+    # One row per (file, scan partition).
     splits = raw.groupBy("path", "part").agg(
         F.count("*").alias("n"),
         F.min("row_id").alias("first_row"),
@@ -99,7 +98,7 @@ def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
             Window.unboundedPreceding, -1)), F.lit(0)).alias("id_before"),
     )
     offset = F.col("row_id") - F.col("first_row")
-    return raw.join(F.broadcast(splits), ["path", "part"]).select(
+    return raw.join(splits, ["path", "part"]).select(
         (F.col("id_before") + offset).cast("bigint").alias("line_id"),
         "file_name",
         (F.col("line_before") + offset + F.lit(1)).cast("bigint").alias("line_no"),
@@ -108,6 +107,16 @@ def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_fetched_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a folder tree of fetched copies of station files: file_name, fetched_at and line.
+
+    A copy is the headerless text in ``fetched_at=<time>/file_name=<station file>/``, so its name and time come from the
+    folders and are never guessed from a file's own dates.
+    """
+    columns = "line string, fetched_at timestamp_ntz, file_name string"
+    return spark.read.schema(columns).option("lineSep", "\n").text(path).select("file_name", "fetched_at", "line")
+
+
 def read_text_export(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read a comma-separated export back with the rules it was written with (NA for null, ISO times).
 
