@@ -12,7 +12,7 @@ from gustline.config import HIGH_WIND_MPH, HOURLY_KEY_COLUMNS
 from gustline.plans.raw_processing import RawStages, hourly_order
 from gustline.plans.store import Store
 from gustline.session import materialize
-from gustline.sources.sinks import has_versions, read_by_year, write_by_year
+from gustline.sources.sinks import has_versions, path_exists, read_by_year, read_table, write_by_year, write_table
 from gustline.sources.tables import TableSet
 from gustline.streaming.ingest import read_alerts, read_daily, read_hourly, start_hourly_ingest
 
@@ -42,15 +42,28 @@ def _hourly_from(lines: DataFrame, calibrations: DataFrame) -> DataFrame:
 
 
 def upsert_hourly_store(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the stored hourly table from lines fetched before ``cutoff``, then merge the later fetches into it."""
+    """Merge newly fetched lines into the stored hourly table and return it.
+
+    The first call builds the table from lines fetched before ``cutoff`` and merges the later ones. A mark beside the table
+    holds the last line merged: further calls parse only lines that arrived since, and without any they write nothing.
+    """
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     path = store.path(f"merged_hourly_{cutoff:%Y%m%dT%H%M%S}")
-    lines = tables.logger_lines
-    before = lines.where(F.col("fetched_at") < F.lit(cutoff))
-    after = lines.where(F.col("fetched_at") >= F.lit(cutoff))
-    write_by_year(_hourly_from(before, tables.calibrations), path)
-    merge_new_station_hours(path, _hourly_from(after, tables.calibrations))
+    lines, marks = tables.logger_lines, f"{path}/merged"
+    started = path_exists(spark, marks)
+    if started:
+        new = lines.where(F.col("line_id") > read_table(spark, marks).first().last_line)
+    else:
+        if not has_versions(spark, path):
+            write_by_year(_hourly_from(lines.where(F.col("fetched_at") < F.lit(cutoff)), tables.calibrations), path)
+        new = lines.where(F.col("fetched_at") >= F.lit(cutoff))
+    last = lines.agg(F.coalesce(F.max("line_id"), F.lit(-1))).first()[0]
+    arrived = not new.isEmpty()
+    if arrived:
+        merge_new_station_hours(path, _hourly_from(new, tables.calibrations))
+    if arrived or not started:
+        write_table(spark.createDataFrame([(last,)], "last_line bigint"), marks)
     return hourly_order(read_by_year(spark, path))
 
 

@@ -173,8 +173,8 @@ def export_filtered_csv(spark: SparkSession, tables_dir: str, year: int = DEFAUL
     store = Store.for_tables(spark, tables_dir)
     specs = measure_specs(tables.measures)
     calendar = materialize(hourly_calendar_plan(tables, year), "calendar")
-    write_text_export(quality.mask_to_null(calendar, specs), store.path("export/hourly_filtered"), ("sta", "dt"))
+    write_text_export(quality.mask_to_null(calendar, specs), store.path("export/hourly_filtered"), ("sta", "dt"), years=[year])
     write_text_export(
-        quality.mask_keep_sentinels(calendar, specs), store.path("export/hourly_filtered_sentinels"), ("sta", "dt")
+        quality.mask_keep_sentinels(calendar, specs), store.path("export/hourly_filtered_sentinels"), ("sta", "dt"), years=[year]
     )
     return quality.mask_to_null(calendar, specs)

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.config import RAW_FIELDS
+from gustline.config import HOURLY_FIELDS, RAW_FIELDS
 from gustline.functions.calendar import date_from_day_of_year
 from gustline.functions.numbers import is_whole
 from gustline.operators import ingest
@@ -122,9 +122,9 @@ def _int_key(c: str):
     return F.when(is_whole(x), x)
 
 
-def rain_table(stages: RawStages) -> DataFrame:
+def rain_table(rain: DataFrame) -> DataFrame:
     """One-minute rain records: integer keys (null when null or not whole) and the uncalibrated rain."""
-    return stages.rain.select(
+    return rain.select(
         "line_id",
         _int_key("x1").try_cast("bigint").alias("sta"),
         _int_key("x2").try_cast("int").alias("year"),
@@ -139,21 +139,15 @@ def headerless_columns(hourly_raw: DataFrame) -> DataFrame:
     return hourly_raw.drop("bat", "pan")
 
 
-def stage_counts(stages: RawStages, parsed_rows: int | None = None, deduplicated_rows: int | None = None) -> DataFrame:
-    """Rows after each stage, in one plan so the shared scan and shuffles run once.
+def stage_counts(stages: RawStages) -> DataFrame:
+    """Rows after each stage, in one plan so the shared scan and shuffles run once."""
 
-    Counts already observed while the records were materialised can be passed
-    in instead of being computed again.
-    """
-
-    def counted(stage: str, df: DataFrame, known: int | None = None) -> DataFrame:
-        if known is not None:
-            return df.sparkSession.range(1).select(F.lit(stage).alias("stage"), F.lit(known).cast("bigint").alias("rows"))
+    def counted(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 
     parts = [
-        counted("parsed", stages.lines, parsed_rows),
-        counted("deduplicated", stages.deduplicated, deduplicated_rows),
+        counted("parsed", stages.lines),
+        counted("deduplicated", stages.deduplicated),
         counted("in_year", stages.in_year),
         counted("rain", stages.rain),
         counted("hourly", stages.hourly_split),
@@ -161,10 +155,7 @@ def stage_counts(stages: RawStages, parsed_rows: int | None = None, deduplicated
         counted("first_per_key", stages.first_per_key),
         counted("on_the_hour", stages.on_the_hour),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def split_balance(stages: RawStages) -> DataFrame:
@@ -236,23 +227,16 @@ class RawOutputs:
 def run_raw_processing(tables: TableSet, store: Store, year: int | Sequence[int] | None) -> RawOutputs:
     """Write the hourly, rain, sentinel-log and headerless tables of ``year`` (a year, several, or every year).
 
-    The de-duplicated records of every year are written once to the shared
-    checkpoint folder (the run log counts them), counting the parsed lines on
-    the way; the year's rain, hourly and audit branches all read that copy, so
-    the lines are parsed and de-duplicated once per run and a lost executor
-    re-reads the copy instead of the raw lines. The hourly table is then
-    written and read back for the logs and the export.
+    Only lines of those years are parsed, so a year costs what the year holds.
+    Their distinct records are stored once, then labelled once with the stage
+    each reaches: all tables, counts and the reconciliation are read from the
+    labels. The run log counts the lines and records of the years built.
     """
     specs = measure_specs(tables.measures)
-    parsed_obs = Observation("parsed")
-    parsed = ingest.parse_logger_lines(tables.logger_lines).observe(parsed_obs, F.count(F.lit(1)).alias("rows"))
-    every_year = materialize(ingest.dedup_exact(parsed), "records")
     years = _year_list(year)
-    if years is None:
-        records = every_year.where(ingest.year_value_ok(F.col("x2")))
-    else:
-        records = every_year.where(F.col("x2").isin(*[float(y) for y in years]))
-    stages = RawStages(tables.logger_lines, tables.calibrations, None, records=records)
+    read = Observation("parsed")
+    parsed = ingest.parse_logger_lines(ingest.lines_of_year(tables.logger_lines, years)).observe(read, F.count(F.lit(1)).alias("rows"))
+    staged = materialize(ingest.label_stages(materialize(ingest.dedup_exact(parsed), "records")), "stages")
     tag = _year_tag(years)
     out = RawOutputs(
         hourly=store.path("hourly_raw"),
@@ -264,19 +248,50 @@ def run_raw_processing(tables: TableSet, store: Store, year: int | Sequence[int]
         stage_counts=store.path(f"run_log/stage_counts_{tag}"),
         split_balance=store.path(f"run_log/split_balance_{tag}"),
     )
-    write_by_year(stages.hourly_raw, out.hourly, years)
-    write_by_year(rain_table(stages), out.rain, years)
+
+    def reached(stage: str) -> DataFrame:
+        return staged.where(F.col("stage") == stage).drop("stage")
+
+    write_by_year(ingest.hourly_columns(ingest.calibrate(ingest.fill_missing(reached("hourly")), tables.calibrations)), out.hourly, years)
+    write_by_year(rain_table(reached("rain")), out.rain, years)
     hourly = _read_years(store, "hourly_raw", year)
     write_by_year(ingest.missing_log(hourly, specs), out.missing_log, years)
     write_by_year(ingest.not_collected_log(hourly, specs), out.not_collected_log, years)
-    write_headerless_csv(headerless_columns(hourly), out.headerless, order_by=("sta", "day", "time"))
-    write_quarantine(rejected_rows(stages), out.rejected_keys)
-    counts = stage_counts(stages, parsed_obs.get["rows"], every_year.count())
-    write_table(counts, out.stage_counts)
-    write_table(split_balance(stages), out.split_balance)
+    write_headerless_csv(headerless_columns(hourly), out.headerless, ("sta", "day", "time"), years)
+    write_quarantine(rejected_rows(ingest.fill_missing(reached("rejected"))), out.rejected_keys)
+    counts = dict(staged.groupBy("stage").count().collect())
+    write_table(run_counts(tables.spark, read.get["rows"], counts), out.stage_counts)
+    write_table(run_balance(tables.spark, counts), out.split_balance)
     return out
 
 
+#: The labels of records that are still there after each stage.
+AFTER_STAGE = {
+    "deduplicated": ("rain", "lost", "rejected", "repeated", "off_hour", "hourly"),
+    "in_year": ("rain", "lost", "rejected", "repeated", "off_hour", "hourly"),
+    "rain": ("rain",),
+    "hourly": ("rejected", "repeated", "off_hour", "hourly"),
+    "valid_keys": ("repeated", "off_hour", "hourly"),
+    "first_per_key": ("off_hour", "hourly"),
+    "on_the_hour": ("hourly",),
+}
+
+
+def rows_after(counts: dict[str, int], stage: str) -> int:
+    return sum(counts.get(label, 0) for label in AFTER_STAGE[stage])
+
+
+def run_counts(spark: SparkSession, parsed_rows: int, counts: dict[str, int]) -> DataFrame:
+    """Rows after each stage of a run, from the number of records per label."""
+    return spark.createDataFrame([("parsed", parsed_rows), *((stage, rows_after(counts, stage)) for stage in AFTER_STAGE)], "stage string, rows bigint")
+
+
+def run_balance(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """Whether rain rows and hourly rows account for all records of a run."""
+    every, rain, hourly = (rows_after(counts, stage) for stage in ("in_year", "rain", "hourly"))
+    return spark.createDataFrame([(every, rain, hourly, every == rain + hourly)], "all_rows bigint, rain_rows bigint, hourly_rows bigint, balanced boolean")
+
+
 def _year_list(year: int | Sequence[int] | None) -> list[int] | None:
     if year is None:
         return None
@@ -294,8 +309,8 @@ def _read_years(store: Store, table: str, year: int | Sequence[int] | None) -> D
     return store.read(table, _year_list(year))
 
 
-def rejected_rows(stages: RawStages) -> DataFrame:
-    return stages.rejected_keys.select(
+def rejected_rows(rejected: DataFrame) -> DataFrame:
+    return rejected.select(
         "line_id", F.col("x1").alias("sta"), F.col("x3").alias("day"), F.col("x4").alias("time")
     )
 
@@ -311,8 +326,12 @@ def hourly_order(df: DataFrame) -> DataFrame:
 
 
 def parse_logger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logger line as 28 positional numeric fields plus its field count."""
-    return ingest.parse_logger_lines(TableSet(spark, tables_dir).logger_lines)
+    """Every logger line as 28 positional numeric fields plus its field count.
+
+    Query listeners find the number of lines longer than that in the metric ``parsed_lines``.
+    """
+    long_lines = F.count(F.when(F.col("field_count") > HOURLY_FIELDS, True)).alias("long_lines")
+    return ingest.parse_logger_lines(TableSet(spark, tables_dir).logger_lines).observe("parsed_lines", long_lines)
 
 
 def dedup_exact_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +349,7 @@ def rain_records(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR)
     """The year's one-minute rain records; also written to the store, partitioned by year."""
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
-    write_by_year(rain_table(raw_stages(tables, year)), store.path("rain_raw"), [year])
+    write_by_year(rain_table(raw_stages(tables, year).rain), store.path("rain_raw"), [year])
     return _read_years(store, "rain_raw", year).select("line_id", "sta", "year", "day", "time", "ppt")
 
 
@@ -348,8 +367,7 @@ def rejected_key_rows(spark: SparkSession, tables_dir: str, year: int = DEFAULT_
     """Hourly rows dropped by the key check; written to a quarantine table."""
     store = Store.for_tables(spark, tables_dir)
     path = store.path(f"quarantine_rejected_keys_{year}")
-    write_quarantine(rejected_rows(raw_stages(TableSet(spark, tables_dir), year)), path)
-    return spark.read.parquet(path)
+    return write_quarantine(rejected_rows(raw_stages(TableSet(spark, tables_dir), year).rejected_keys), path)
 
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -401,7 +419,7 @@ def headerless_export(spark: SparkSession, tables_dir: str, year: int = DEFAULT_
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     table = headerless_columns(raw_stages(tables, year).hourly_raw)
-    write_headerless_csv(table, store.path("hourly_headerless"), order_by=("sta", "day", "time"))
+    write_headerless_csv(table, store.path("hourly_headerless"), ("sta", "day", "time"), [year])
     return table
 
 
@@ -484,13 +502,11 @@ def layout_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     store = Store.for_tables(spark, tables_dir)
     path = store.path("quarantine_layout_mismatch")
-    write_quarantine(layout_mismatches(ingest.parse_logger_lines(tables.logger_lines), tables.stations), path)
-    return spark.read.parquet(path)
+    return write_quarantine(layout_mismatches(ingest.parse_logger_lines(tables.logger_lines), tables.stations), path)
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose shape or key fields cannot be read; written to a quarantine table."""
     store = Store.for_tables(spark, tables_dir)
     path = store.path("quarantine_malformed")
-    write_quarantine(malformed(ingest.parse_logger_lines(TableSet(spark, tables_dir).logger_lines)), path)
-    return spark.read.parquet(path)
+    return write_quarantine(malformed(ingest.parse_logger_lines(TableSet(spark, tables_dir).logger_lines)), path)

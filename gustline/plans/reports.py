@@ -219,9 +219,9 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = N
     precip = requests.requested_stations(todays, "precip")
     daily = aggregates.daily_weather(qc)
     tag = run_date.isoformat()
-    write_table(wind_report_rows(daily, wind), store.path(f"reports/{tag}/wind_report"))
+    report = write_table(wind_report_rows(daily, wind), store.path(f"reports/{tag}/wind_report"))
     write_table(alert_messages(alert_rows(peak_gust_rows(daily, wind))), store.path(f"reports/{tag}/high_wind_alert"))
     write_table(wind_frequency_rows(qc, wind), store.path(f"reports/{tag}/wind_frequency"))
     write_table(precip_report_rows(qc, precip), store.path(f"reports/{tag}/precip_report"))
     write_table(coverage_rows(qc, precip), store.path(f"reports/{tag}/station_coverage"))
-    return spark.read.parquet(store.path(f"reports/{tag}/wind_report")).select(*WIND_REPORT_COLUMNS)
+    return report.select(*WIND_REPORT_COLUMNS)

@@ -12,12 +12,13 @@ local standard time is written as is, never converted).
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +32,20 @@ TEXT_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite a whole Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write the new state of a whole Parquet table as a run of its own, so that results of earlier runs stay readable.
+
+    Returns what was written; :func:`read_table` finds it again.
+    """
+    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest run of a table written by :func:`write_table`."""
+    newest = max(re.search(r"run=[^/]+", file)[0] for file in spark.read.parquet(path).inputFiles())
+    return spark.read.parquet(f"{path}/{newest}")
 
 
 def write_by_year(df: DataFrame, path: str, years: Sequence[int] | None = None, adds: bool = False) -> None:
@@ -48,10 +60,14 @@ def write_by_year(df: DataFrame, path: str, years: Sequence[int] | None = None,
     listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def has_versions(spark: SparkSession, path: str) -> bool:
     """Whether a table kept by year has been written under ``path``."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return path_exists(spark, f"{path}/versions")
 
 
 def read_by_year(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:
@@ -76,34 +92,33 @@ def read_by_year(spark: SparkSession, path: str, years: Sequence[int] | None = N
 
 
 def write_text_export(
-    df: DataFrame,
-    path: str,
-    order_by: Sequence[str],
-    header: bool = True,
-    partition_column: str | None = "year",
+    df: DataFrame, path: str, order_by: Sequence[str], header: bool = True, years: Sequence[int] | None = None
 ) -> None:
     """Comma-separated text, one file set per year, rows ordered by ``order_by``.
 
-    Every column stays inside the files; the year folders are named
-    ``file_year=<year>`` so that a reader gets the table back column for column.
-    The order is a global range-partitioned sort, so part files read in name
-    order give the rows in order without funnelling a year through one task.
+    The export becomes the new state of ``years``, or of all years when None:
+    a year that has lost its last row keeps no file with rows. Every column
+    stays inside the files; the year folders are named ``file_year=<year>`` so
+    that a reader gets the table back column for column. The order is a global
+    range-partitioned sort, so part files read in name order give the rows in
+    order without funnelling a year through one task.
     """
-    keys = ([partition_column] if partition_column else []) + list(order_by)
-    out = df.orderBy(*keys)
-    if partition_column:
-        out = out.withColumn("file_year", F.col(partition_column))
-    writer = out.write.mode("overwrite").options(**TEXT_OPTIONS).option("header", header)
-    if partition_column:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("file_year")
-    writer.csv(path)
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").options(**TEXT_OPTIONS).option("header", header)
+
+    if years is None:
+        whole = df.orderBy("year", *order_by).withColumn("file_year", F.col("year"))
+        writer(whole).option("partitionOverwriteMode", "static").partitionBy("file_year").csv(path)
+    for year in years or ():
+        writer(df.where(F.col("year") == year).orderBy(*order_by)).csv(f"{path}/file_year={year}")
 
 
-def write_headerless_csv(df: DataFrame, path: str, order_by: Sequence[str], partition_column: str = "year") -> None:
+def write_headerless_csv(df: DataFrame, path: str, order_by: Sequence[str], years: Sequence[int] | None = None) -> None:
     """Headerless comma-separated text for older tools, one file set per year."""
-    write_text_export(df, path, order_by, header=False, partition_column=partition_column)
+    write_text_export(df, path, order_by, header=False, years=years)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Write quarantined rows beside the clean tables, replacing the previous set."""
-    write_table(df, path)
+def write_quarantine(df: DataFrame, path: str) -> DataFrame:
+    """Write quarantined rows beside the clean tables and return them."""
+    return write_table(df, path)

@@ -97,7 +97,7 @@ class HourlyIngest:
         hourly = materialize(stages.hourly_raw, "stream-hourly")
         days = self.spark.createDataFrame(touched, "year int, day int")
         _replace_days(hourly, days, self.tables.hourly)
-        _replace_days(rain_table(stages), days, self.tables.rain)
+        _replace_days(rain_table(stages.rain), days, self.tables.rain)
         qc = quality.mask_to_null(quality.add_calendar(hourly), self.specs)
         dates = days.select(date_from_day_of_year(F.col("year"), F.col("day")).alias("Date")).where("Date is not null")
         _replace(aggregates.daily_weather(qc), dates, self.tables.daily, ["Date"])
