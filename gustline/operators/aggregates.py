@@ -4,10 +4,9 @@ All are grouped aggregates with map-side partial aggregation. Per-station
 summaries of many measures are computed in one wide ``agg`` (one pass, one
 shuffle of at most one partial row per station and map task) and only the
 tiny result is turned long, instead of unpivoting every hour 24 times before
-the shuffle. Exact medians and quartiles use ``percentile``, whose state holds
-one count per distinct value, not the values themselves; the ``approx``
-variants use ``percentile_approx`` with a bounded sketch for very long
-histories.
+the shuffle. Exact medians and quartiles come from counts per value; the
+``approx`` variants use ``percentile_approx`` with a bounded sketch for very
+long histories.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from gustline.config import HIGH_WIND_MPH, MEASURES, SECTOR_WIDTH_DEG, SPEED_BIN_MPS
 from gustline.functions.numbers import round_half_away
 from gustline.functions.wind import mps_to_mph, vector_direction_deg, vector_speed, wind_east, wind_north
+from gustline.operators.quantiles import exact_summary
 
 # Rank accuracy of the approximate quantiles: relative rank error about 1 / accuracy.
 APPROX_ACCURACY = 10_000
@@ -130,77 +130,47 @@ def station_coverage(qc: DataFrame) -> DataFrame:
     )
 
 
-def _median(c: Column, approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(c, 0.5, APPROX_ACCURACY)
-    return F.percentile(c, F.lit(0.5))
-
-
-def station_measure_stats(qc: DataFrame, measures: Sequence[str] = MEASURES, approx: bool = False) -> DataFrame:
-    """Per station and measure: n, min, max, median and mean over non-null values."""
-    summary = qc.groupBy("sta").agg(
+def _approx_summary(qc: DataFrame, keys: Sequence[str], measures: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """As :func:`exact_summary`, with quantiles from a bounded sketch, in one wide pass."""
+    summary = qc.groupBy(*keys).agg(
         *[
             F.struct(
                 F.count(m).alias("n"),
+                F.count_if(F.col(m).isNull()).alias("nulls"),
                 F.min(m).alias("min"),
                 F.max(m).alias("max"),
-                _median(F.col(m), approx).cast("double").alias("median"),
                 F.avg(m).alias("mean"),
+                F.percentile_approx(F.col(m), list(probabilities), APPROX_ACCURACY).cast("array<double>").alias("quantiles"),
             ).alias(m)
             for m in measures
         ]
     )
     rows = F.array(*[F.struct(F.lit(m).alias("variable"), F.col(m).alias("s")) for m in measures])
-    return summary.select("sta", F.inline(rows)).select(
-        "sta", "variable", "s.n", "s.min", "s.max", "s.median", "s.mean"
-    )
+    return summary.select(*keys, F.inline(rows)).select(*keys, "variable", "s.*")
+
+
+def station_measure_stats(qc: DataFrame, measures: Sequence[str] = MEASURES, approx: bool = False) -> DataFrame:
+    """Per station and measure: n, min, max, median and mean over non-null values."""
+    found = (_approx_summary if approx else exact_summary)(qc, ["sta"], measures, [0.5])
+    return found.select("sta", "variable", "n", "min", "max", F.col("quantiles")[0].alias("median"), "mean")
 
 
 def station_variable_summary(qc: DataFrame, variable: str = "bar") -> DataFrame:
     """Per station: min, max, median and mean of one measure, named ``<variable>_min`` and so on."""
-    return qc.groupBy("sta").agg(
-        F.min(variable).alias(f"{variable}_min"),
-        F.max(variable).alias(f"{variable}_max"),
-        F.percentile(F.col(variable), F.lit(0.5)).cast("double").alias(f"{variable}_median"),
-        F.avg(variable).alias(f"{variable}_mean"),
-    )
+    found = station_measure_stats(qc, [variable])
+    return found.select("sta", *[F.col(c).alias(f"{variable}_{c}") for c in ("min", "max", "median", "mean")])
 
 
 def profile_columns(qc: DataFrame, measures: Sequence[str] = MEASURES, approx: bool = False) -> DataFrame:
     """Per measure: min, quartiles, mean, max of non-null values and the null count.
 
-    Exact quartiles interpolate linearly between neighbouring ranks.
+    Exact quartiles interpolate linearly between neighbouring ranks. A table without rows still lists every measure.
     """
-    probs = [0.25, 0.5, 0.75]
-
-    def quartiles(m: str) -> Column:
-        if approx:
-            return F.percentile_approx(F.col(m), probs, APPROX_ACCURACY).cast("array<double>")
-        return F.percentile(F.col(m), F.array(*[F.lit(p) for p in probs]))
-
-    summary = qc.agg(
-        *[
-            F.struct(
-                F.min(m).alias("min"),
-                quartiles(m).alias("q"),
-                F.avg(m).alias("mean"),
-                F.max(m).alias("max"),
-                F.count_if(F.col(m).isNull()).alias("nulls"),
-            ).alias(m)
-            for m in measures
-        ]
-    )
-    rows = F.array(*[F.struct(F.lit(m).alias("variable"), F.col(m).alias("s")) for m in measures])
-    return summary.select(F.inline(rows)).select(
-        "variable",
-        F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("q1"),
-        F.col("s.q")[1].alias("median"),
-        F.col("s.mean").alias("mean"),
-        F.col("s.q")[2].alias("q3"),
-        F.col("s.max").alias("max"),
-        F.col("s.nulls").cast("bigint").alias("nulls"),
-    )
+    found = (_approx_summary if approx else exact_summary)(qc, [], measures, [0.25, 0.5, 0.75])
+    names = qc.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("variable"))
+    q1, median, q3 = (F.col("quantiles")[k].alias(name) for k, name in enumerate(("q1", "median", "q3")))
+    nulls = F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls")
+    return names.join(found, "variable", "left").select("variable", "min", q1, median, "mean", q3, "max", nulls)
 
 
 def wind_rose_bins(

@@ -55,9 +55,9 @@ def write_by_year(df: DataFrame, path: str, years: Sequence[int] | None = None,
     """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.partitionBy("year").parquet(f"{path}/data/{version}")
-    entry = [(version, None if years is None else list(years), adds, df.schema.json())]
-    listed = df.sparkSession.createDataFrame(entry, VERSIONS)
-    listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    listed = F.lit(None) if years is None else F.array(*map(F.lit, years))
+    entry = [F.lit(version).alias("version"), listed.cast("array<int>").alias("years"), F.lit(adds).alias("adds"), F.lit(df.schema.json()).alias("schema")]
+    df.sparkSession.range(0, 1, 1, 1).select(*entry).write.mode("append").parquet(f"{path}/versions")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
