@@ -30,7 +30,7 @@ def land(spark, data_root, folder, lines, divisors=(), stations=(), requests=())
     tables = {
         "logger_lines": (rows, LINES),
         "calibrations": ([(*d, dt.date(2019, 1, 1)) for d in divisors], DIVISORS),
-        "stations": ([(*s, None) for s in stations], STATIONS),
+        "stations": ([(*s, None)[:4] for s in stations], STATIONS),
         "report_requests": (list(requests), REQUESTS),
     }
     for name, (data, schema) in tables.items():
