@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.config import HIGH_WIND_MPH, MEASURES, SECTOR_WIDTH_DEG, SPEED_BIN_MPS
@@ -123,6 +123,29 @@ def daily_precip(qc: DataFrame) -> DataFrame:
     )
 
 
+def growing_seasons(qc: DataFrame, base_c: float = 10.0) -> DataFrame:
+    """Per station and year: the last frost before July, the first from July on, and the season between them.
+
+    A day has frost when its lowest temperature is below 0. ``degree_days`` adds up by how much each measured day's mean
+    of low and high exceeds ``base_c``. What describes the season is null unless both frosts exist.
+    """
+    days = qc.where("date is not null").groupBy("sta", "year", "date").agg(F.min("minair").alias("low"), F.max("maxair").alias("high"), F.sum("ppt").alias("rain"))
+    of_year = Window.partitionBy("sta", "year")
+    frost, spring = F.col("low") < 0, F.month("date") < 7
+    seen = days.withColumn("last", F.max(F.when(frost & spring, F.col("date"))).over(of_year)).withColumn("first", F.min(F.when(frost & ~spring, F.col("date"))).over(of_year))
+    inside = (F.col("date") > F.col("last")) & (F.col("date") < F.col("first"))
+    measured = inside & F.col("low").isNotNull() & F.col("high").isNotNull()
+    warmth = F.greatest((F.col("low") + F.col("high")) / 2 - base_c, F.lit(0.0))
+    found = seen.groupBy("sta", "year", F.col("last").alias("last_spring_frost"), F.col("first").alias("first_autumn_frost")).agg(
+        F.count(F.when(measured, True)).alias("measured_days"),
+        F.coalesce(F.sum(F.when(measured, warmth)), F.lit(0.0)).alias("degree_days"),
+        F.coalesce(F.sum(F.when(inside, F.col("rain"))), F.lit(0.0)).alias("precip_mm"),
+    )
+    length = (F.date_diff("first_autumn_frost", "last_spring_frost") - 1).cast("bigint")
+    both = [F.when(length.isNotNull(), F.col(c)).alias(c) for c in ("measured_days", "degree_days", "precip_mm")]
+    return found.select("sta", "year", "last_spring_frost", "first_autumn_frost", length.alias("season_days"), *both)
+
+
 def station_coverage(qc: DataFrame) -> DataFrame:
     """Per station and year: first and last hour and the number of rows (null hours counted)."""
     return qc.groupBy("sta", "year").agg(

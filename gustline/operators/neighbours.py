@@ -1,4 +1,4 @@
-"""Blank hourly values estimated from the nearest station that measured one."""
+"""Stations beside their nearest neighbours: blank values filled from them, and sensors that drift away from them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.session import materialize
@@ -69,3 +69,28 @@ def fill_from_nearest(hours: DataFrame, stations: DataFrame, measures: Sequence[
     if not filled:
         return left.select("sta", "dt", "variable", F.lit(None).cast("bigint").alias("donor"), F.lit(None).cast("double").alias("value")).where("false")
     return reduce(DataFrame.union, filled)
+
+
+def _middle(values: Column) -> Column:
+    """The median of a short array without nulls."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def monthly_bias(hours: DataFrame, stations: DataFrame, measures: Sequence[str], neighbours: int = 5) -> DataFrame:
+    """(sta, variable, year, month, hours, bias): how far each measure lies from that of the nearest stations.
+
+    An hour's difference is its value minus the median of those that the `neighbours` nearest stations measured at the same
+    `dt`; it counts if there is one. `bias` is the month's median difference, rounded to 6 decimals. Every hour is sent once
+    to each station that has it for a neighbour, so hours meet in one shuffle without being paired.
+    """
+    placed = stations.where("latitude is not null and longitude is not null").dropDuplicates(["station_id"])
+    own = placed.select(F.col("station_id").alias("sta"), F.col("station_id").alias("donor"))
+    near = nearest_stations(placed, 0, neighbours).select("sta", "donor").union(own).groupBy("donor").agg(F.collect_list("sta").alias("to"))
+    sent = hours.withColumnRenamed("sta", "donor").join(near, "donor").select("donor", "dt", *measures, F.explode("to").alias("sta"))
+    is_own = F.col("donor") == F.col("sta")
+    met = sent.groupBy("sta", "dt").agg(*[F.struct(F.max(F.when(is_own, F.col(m))).alias("own"), F.collect_list(F.when(~is_own, F.col(m))).alias("near")).alias(m) for m in measures])
+    apart = F.array(*[F.struct(F.lit(m).alias("variable"), (F.col(f"{m}.own") - _middle(F.col(f"{m}.near"))).alias("apart")) for m in measures])
+    counted = met.select("sta", F.year("dt").alias("year"), F.month("dt").alias("month"), F.inline(F.filter(apart, lambda d: d["apart"].isNotNull())))
+    found = counted.groupBy("sta", "variable", "year", "month").agg(F.count("apart").alias("hours"), F.round(F.median("apart"), 6).alias("bias"))
+    return found.select("sta", "variable", "year", "month", "hours", "bias")
