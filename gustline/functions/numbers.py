@@ -41,3 +41,9 @@ def round_half_away(x: Column, digits: int) -> Column:
     expansion of the double.
     """
     return F.round(x.cast("decimal(38,9)"), digits).cast("double")
+
+
+def middle_value(values: Column) -> Column:
+    """The median of an array of numbers without nulls: the middle one, or the mean of the two middle ones."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
