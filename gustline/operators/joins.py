@@ -30,3 +30,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``big`` to a lookup table, broadcasting the lookup only behind a size check."""
     return big.join(bounded_side(small, max_rows), on, how)
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over all shuffle partitions, for steps that compute much on few bytes.
+
+    Adaptive execution merges small partitions by their size alone and would leave such a step to one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

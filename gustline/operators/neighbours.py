@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import middle_value
+from gustline.operators.joins import spread_by
 from gustline.session import materialize
 
 #: Stations whose coordinates may be held by every task: 24 bytes each.
@@ -84,7 +85,7 @@ def monthly_bias(hours: DataFrame, stations: DataFrame, measures: Sequence[str],
     near = nearest_stations(placed, 0, neighbours).select("sta", "donor").union(own).groupBy("donor").agg(F.collect_list("sta").alias("to"))
     sent = hours.withColumnRenamed("sta", "donor").join(near, "donor").select("donor", "dt", *measures, F.explode("to").alias("sta"))
     is_own = F.col("donor") == F.col("sta")
-    met = sent.groupBy("sta", "dt").agg(*[F.struct(F.max(F.when(is_own, F.col(m))).alias("own"), F.collect_list(F.when(~is_own, F.col(m))).alias("near")).alias(m) for m in measures])
+    met = spread_by(sent, "sta", "dt").groupBy("sta", "dt").agg(*[F.struct(F.max(F.when(is_own, F.col(m))).alias("own"), F.collect_list(F.when(~is_own, F.col(m))).alias("near")).alias(m) for m in measures])
     apart = F.array(*[F.struct(F.lit(m).alias("variable"), (F.col(f"{m}.own") - middle_value(F.col(f"{m}.near"))).alias("apart")) for m in measures])
     counted = met.select("sta", F.year("dt").alias("year"), F.month("dt").alias("month"), F.inline(F.filter(apart, lambda d: d["apart"].isNotNull())))
     found = counted.groupBy("sta", "variable", "year", "month").agg(F.count("apart").alias("hours"), F.round(F.median("apart"), 6).alias("bias"))

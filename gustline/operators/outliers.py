@@ -4,25 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import middle_value
+#: Rows whose windows are looked at in one go.
+ROWS = 2000
+
+
+def medians(values: np.ndarray) -> np.ndarray:
+    """Medians along the second axis, NaN left out."""
+    ordered, n = np.sort(values, 1), (~np.isnan(values)).sum(1, keepdims=True)
+    low, high = (np.take_along_axis(ordered, np.maximum(k, 0), 1) for k in ((n - 1) // 2, np.minimum(n // 2, values.shape[1] - 1)))
+    return ((low + high) / 2)[:, 0]
 
 
 def seasonal_outliers(qc: DataFrame, measures: Sequence[str], limit: float = 10.0, days: int = 15) -> DataFrame:
     """(sta, dt, variable, value, median, score) of values more than ``limit`` spreads from their window's median.
 
     A window holds the station's values at the same hour of day, up to ``days`` days before and after; its spread is the
-    median distance from the median. Where that is 0 nothing is listed. A station's hours are dealt out by hour of day.
+    median distance from the median. Where that is 0 nothing is listed. A task holds one station's rows of one hour of day
+    at a time, which is one row a day. Windows are arrays, as sorting lists in SQL took several times as long.
     """
-    near = Window.partitionBy("sta", "hour").orderBy("day").rangeBetween(-days, days)
+    names = ["sta", "dt", "variable", "value", "median", "score"]
+
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by("day")
+        day = table.column("day").to_numpy()
+        values = np.stack([table.column(m).to_numpy().astype(float) for m in measures], 1)
+        first, end = np.searchsorted(day, day - days), np.searchsorted(day, day + days, "right")
+        found = []
+        for low in range(0, len(day), ROWS):
+            own = slice(low, low + ROWS)
+            at = first[own, None] + np.arange((end - first)[own].max())
+            near = np.where((at < end[own, None])[:, :, None], values[np.minimum(at, len(day) - 1)], np.nan)
+            middle = medians(near)
+            spread = medians(np.abs(near - middle[:, None]))
+            apart = np.round(np.abs(values[own] - middle) / np.where(spread > 0, spread, np.nan), 6)
+            row, column = np.nonzero(apart > limit)
+            cells = [pa.array(np.array(measures, object)[column], pa.string()), *(pa.array(x[row, column]) for x in (values[own], middle, apart))]
+            keys = table.select(["sta", "dt"]).take(pa.array(low + row))
+            found.append(pa.table([*keys.columns, *cells], names))
+        return pa.concat_tables(found)
+
     dated = qc.where("dt is not null").select("sta", "dt", "hour", F.unix_date("date").alias("day"), *measures)
-    seen = dated.select("sta", "dt", *measures, *[F.collect_list(m).over(near).alias(f"near_{m}") for m in measures])
-    cells = F.array(*[F.struct(F.lit(m).alias("variable"), F.col(m).alias("value"), F.col(f"near_{m}").alias("near")) for m in measures])
-    long = seen.select("sta", "dt", F.inline(F.filter(cells, lambda c: c["value"].isNotNull())))
-    centred = long.withColumn("median", middle_value(F.col("near")))
-    spread = middle_value(F.transform("near", lambda v: F.abs(v - F.col("median"))))
-    scored = centred.withColumn("spread", spread).where("spread > 0")
-    score = F.round(F.abs(F.col("value") - F.col("median")) / F.col("spread"), 6).alias("score")
-    return scored.select("sta", "dt", "variable", "value", "median", score).where(F.col("score") > limit)
+    schema = "sta bigint, dt timestamp_ntz, variable string, value double, median double, score double"
+    return dated.groupBy("sta", "hour").applyInArrow(score, schema)
