@@ -52,35 +52,27 @@ def spread_small_scan(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def parse_logger_lines(lines: DataFrame) -> DataFrame:
+def parse_logger_lines(lines: DataFrame, carry: Sequence[str] = ("line_id", "file_name", "fetched_at")) -> DataFrame:
     """Split each raw line at every comma into 28 positional DOUBLE fields ``x1..x28``.
 
     ``field_count`` is the number of fields in the line. Positions past the
     end are null and fields after the 28th are ignored (they still count in
     ``field_count``), so a 27-field record gets a null ``x28`` and a rain record
     null ``x6..x28``. Each field is trimmed and must be a finite number;
-    anything else is null.
+    anything else is null. The columns named in ``carry`` come first, as they are.
     """
-    split = spread_small_scan(lines).select(
-        "line_id", "file_name", "fetched_at", F.split(F.col("line"), ",", -1).alias("fields")
-    )
+    split = spread_small_scan(lines).select(*carry, F.split(F.col("line"), ",", -1).alias("fields"))
     texts = split.select(
-        "line_id",
-        "file_name",
-        "fetched_at",
+        *carry,
         F.size("fields").cast("int").alias("field_count"),
         *[F.try_element_at("fields", F.lit(i)).alias(f"s{i}") for i in range(1, HOURLY_FIELDS + 1)],
     )
     numbers = texts.select(
-        "line_id",
-        "file_name",
-        "fetched_at",
+        *carry,
         "field_count",
         *[parse_number(F.col(f"s{i}")).alias(f"x{i}") for i in range(1, HOURLY_FIELDS + 1)],
     )
-    return numbers.select(
-        "line_id", "file_name", "fetched_at", "field_count", *[finite_or_null(F.col(c)).alias(c) for c in RAW_FIELDS]
-    )
+    return numbers.select(*carry, "field_count", *[finite_or_null(F.col(c)).alias(c) for c in RAW_FIELDS])
 
 
 def dedup_exact(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Products made of the whole history: the public hourly archive, storms, and gaps filled from neighbouring stations."""
+"""Products made of the whole history: the public hourly archive, storms, and hours recovered or filled from neighbours."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators import archive, ingest, storms
+from gustline.config import CALENDAR_COLUMNS, MEASURES, RAW_FIELDS, SENTINELS
+from gustline.operators import archive, ingest, quality, recovery, storms
+from gustline.operators.joins import bounded_side
 from gustline.operators.lookups import measure_specs
 from gustline.operators.neighbours import fill_from_nearest
+from gustline.plans.quality_control import quality_controlled
 from gustline.plans.store import Store
 from gustline.session import materialize
 from gustline.sources.sinks import write_by_year
@@ -47,3 +50,25 @@ def storm_events(spark: SparkSession, tables_dir: str, dry_hours: int = 6) -> Da
     lines = ingest.lines_of_year(TableSet(spark, tables_dir).logger_lines, None)
     records = materialize(ingest.dedup_exact(ingest.parse_logger_lines(lines)), "records")
     return storms.storms(storms.rain_minutes(ingest.rain_rows(records)), dry_hours)
+
+
+def recover_lost_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the checked hourly table of all years with the hours added that it lacks and garbled lines hold; return those.
+
+    Only keys are shuffled to find the hours; the few lines that hold them are then parsed again for their measures.
+    """
+    tables, store = TableSet(spark, tables_dir), Store.for_tables(spark, tables_dir)
+    x4 = F.col("x4")
+    on_hour = x4.isNull() | x4.isin(*SENTINELS) | (x4.between(100, 2400) & (x4 % 100 == 0))
+    parsed = ingest.parse_logger_lines(tables.logger_lines, carry=(*recovery.COPY, *recovery.PLACE)).where(~ingest.is_rain_shape() & on_hour)
+    keys = materialize(parsed.select(*recovery.COPY, *recovery.PLACE, "x1", "x3", "x4", recovery.dated_hour().alias("dated")), "line_keys")
+    checked = materialize(quality_controlled(tables), "checked_hours")
+    lost = materialize(recovery.hours_by_place(keys).join(checked.select("sta", "dt"), ["sta", "dt"], "left_anti"), "lost_hours")
+    lines = tables.logger_lines.join(bounded_side(lost.select("line_id")), "line_id", "left_semi")
+    placed = ingest.parse_logger_lines(lines).join(bounded_side(lost), "line_id")
+    own = {"x1": F.col("sta"), "x2": F.year("dt"), "x3": F.dayofyear("dt"), "x4": (F.hour("dt") + 1) * 100}
+    records = placed.select("line_id", *[own[x].cast("double").alias(x) if x in own else x for x in RAW_FIELDS])
+    hourly = ingest.hourly_columns(ingest.calibrate(ingest.fill_missing(records), tables.calibrations))
+    found = materialize(quality.mask_to_null(quality.add_calendar(hourly), measure_specs(tables.measures)), "recovered_hours")
+    write_by_year(checked.select(*CALENDAR_COLUMNS, *MEASURES).unionByName(found), store.path("hourly_recovered"))
+    return found.join(lost, ["sta", "dt"]).select("sta", "dt", "line_id", *MEASURES)

@@ -195,6 +195,23 @@ _STORMS = """minutes AS (SELECT CAST(x1 AS BIGINT) AS sta, CAST(make_date(CAST(x
     dt - lag(dt) OVER (PARTITION BY sta ORDER BY dt) >= INTERVAL 6 HOUR AS breaks FROM minutes),
   numbered AS (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY sta ORDER BY dt) AS storm FROM parted)"""
 
+_SENTINEL_KEY = "coalesce({x}, -999) IN (-999, -888)"
+
+_LOST_HOURS = f"""placed AS (SELECT p.*, l.line_no, CASE WHEN x1 = floor(x1) AND x1 NOT IN (-999, -888) AND x2 = floor(x2) AND x2 BETWEEN 1 AND 9999
+      AND x3 = floor(x3) AND x3 BETWEEN 1 AND dayofyear(make_date(CAST(CASE WHEN x2 BETWEEN 1 AND 9999 THEN x2 END AS INTEGER), 12, 31)) AND x4 > 0
+      THEN CAST(make_date(CAST(x2 AS INTEGER), 1, 1) + CAST(x3 - 1 AS INTEGER) AS TIMESTAMP) + to_hours(CAST(x4 / 100 - 1 AS BIGINT)) END AS own_dt
+    FROM parsed p JOIN logger_lines l USING (line_id)
+    WHERE coalesce({', '.join(_X[5:])}) IS NOT NULL AND ({_SENTINEL_KEY.format(x='x4')} OR x4 IN (SELECT 100 * unnest(range(1, 25))))),
+  near AS (SELECT *, last_value(CASE WHEN own_dt IS NOT NULL THEN [x1, epoch(own_dt)] END IGNORE NULLS) OVER (PARTITION BY file_name, fetched_at ORDER BY line_no, line_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+    first_value(CASE WHEN own_dt IS NOT NULL THEN [x1, epoch(own_dt)] END IGNORE NULLS) OVER (PARTITION BY file_name, fetched_at ORDER BY line_no, line_id
+      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after FROM placed),
+  between_two AS (SELECT *, CAST(before[1] AS BIGINT) AS sta, CAST(make_timestamp(CAST((before[2] + 3600) * 1000000 AS BIGINT)) AS TIMESTAMP) AS dt
+    FROM near WHERE before[1] = after[1] AND after[2] - before[2] = 7200),
+  lost_hours AS (SELECT * FROM between_two b WHERE ({_SENTINEL_KEY.format(x='x1')} OR x1 = sta) AND ({_SENTINEL_KEY.format(x='x3')} OR x3 = dayofyear(dt))
+      AND ({_SENTINEL_KEY.format(x='x4')} OR x4 = 100 * hour(dt) + 100) AND NOT EXISTS (SELECT 1 FROM qc WHERE qc.sta = b.sta AND qc.dt = b.dt)
+    QUALIFY row_number() OVER (PARTITION BY sta, dt ORDER BY line_id) = 1)"""
+
 _COUNT_KEY = "CASE WHEN {x} = floor({x}) THEN {x} END"
 
 
@@ -427,6 +444,12 @@ def _statements() -> dict[str, str]:
         "SELECT sta, min(dt) AS start_dt, max(dt) AS end_dt, count(*) AS rain_minutes, sum(ppt) AS total_mm, max(ahead) AS peak_30min_mm "
         "FROM numbered GROUP BY sta, storm",
     )
+    values = []
+    for m, x in _FIELD_OF.items():
+        value = f"coalesce({x}, -999) / coalesce(d_{m}, 1)" if m in CALIBRATED_MEASURES else x
+        bounds = f"AND {value} BETWEEN (SELECT valid_min FROM measures WHERE variable = '{m}') AND (SELECT valid_max FROM measures WHERE variable = '{m}')"
+        values.append(f"CASE WHEN {value} NOT IN (-999, -888) {'' if m in ('bat', 'pan') else bounds} THEN {value} END AS {m}")
+    out["recover_lost_hours"] = _all_years(_LOST_HOURS, f"SELECT sta, dt, line_id, {', '.join(values)} FROM lost_hours LEFT JOIN divisors ON sta = station_id")
     return out
 
 
