@@ -174,15 +174,19 @@ def test_shards_are_even_and_keep_copies_together(spark, tables):
     by_shard = {s: sorted(r.slot for r in found if r.shard == s) for s in range(8)}
     assert all(slots == list(range(len(slots))) for slots in by_shard.values())
     assert max(map(len, by_shard.values())) - min(map(len, by_shard.values())) <= 1 and len(found) == len(make_rows())
-    copies = {r.shard for r in found if r.text_crc32 == zlib.crc32(make_rows()[3][1].encode())}
-    assert len(copies) == 1
+    texts = [r[1] for r in make_rows()]
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == Counter((r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in make_rows())
+    for copied in {t for t in texts if t and texts.count(t) > 1}:
+        assert len({r.shard for r in found if r.text_crc32 == zlib.crc32(copied.encode())}) == 1
 
 
 def test_small_groups_stay_whole_beside_one_that_exceeds_a_shard(spark):
     groups = [0] * 400 + [1 + k // 2 for k in range(400)] + [1000 + k // 3 for k in range(300)]
-    docs = spark.createDataFrame([(k,) for k in range(1200)], "node bigint")
+    docs = spark.createDataFrame([(k, "a", "b", -1) for k in range(1200)], "node bigint, shard string, lead string, members int")
     links = spark.createDataFrame(list(enumerate(groups)), "node bigint, group bigint")
-    shard = {r.node: r.shard for r in sharding.shard_documents(docs.transform(sharding.materialize), links).collect()}
+    found = sharding.shard_documents(docs.transform(sharding.materialize), links).collect()
+    shard = {r.node: r.shard for r in found}
+    assert {(r.lead, r.members) for r in found} == {("b", -1)}
     assert sorted(Counter(shard.values()).values()) == [150] * 8
     places = {}
     for node, group in enumerate(groups):
