@@ -3,6 +3,9 @@
 Two codebooks quantise the first and the second half of a vector apart, so k centroids each give k*k fine cells. A query
 visits the cells in order of the summed distance of their two centroids, taken from a heap, until they hold enough
 entries, and ranks those by exact distance. Equal vectors are one entry with their smallest ids.
+
+How many entries are enough depends on the vectors: a small part of them if they cluster, far more if they are spread
+evenly. It is measured on a few queries, whose true neighbours are found by comparing them with all entries.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from gustline.llm.storage import materialize
 
 #: Distinct vectors compared with the queries of a cell at a time.
 SLICE = 4096
+#: Queries on which the number of entries to look at is measured.
+TRIALS = 100
 
 
 @dataclass
@@ -35,15 +40,21 @@ class Codebooks:
         return [(h**2).sum(1)[:, None] - 2 * h @ c.T + (c**2).sum(1) for h, c in zip((x[:, :cut], x[:, cut:]), self.halves)]
 
     def cells(self, x: np.ndarray) -> np.ndarray:
-        first, second = (d.argmin(1) for d in self.distances(x))
+        cut = self.size // 2
+        first, second = (nearest_centre(h, c) for h, c in zip((x[:, :cut], x[:, cut:]), self.halves))
         return first * len(self.halves[1]) + second
 
 
+def nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    own = (centres**2).sum(1)
+    return np.concatenate([np.zeros(0, np.int64), *((own - 2 * x[a : a + 2048] @ centres.T).argmin(1) for a in range(0, len(x), 2048))])
+
+
 def k_means(x: np.ndarray, k: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
     x = np.unique(x, axis=0)
     centres = x[np.random.default_rng(seed).permutation(len(x))[:k]]
     for _ in range(rounds):
-        near = ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
+        near = nearest_centre(x, centres)
         count = np.bincount(near, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, near, x)
@@ -60,9 +71,13 @@ def matrix(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return flat[good], rows[good]
 
 
-def train(vectors: DataFrame, centroids: int, sample: int = 20_000) -> Codebooks | None:
-    """Codebooks from at most about `sample` vectors, drawn by a hash of their ids; None without a usable vector."""
+def train(vectors: DataFrame, centroids: int | None = None, sample: int = 20_000) -> Codebooks | None:
+    """Codebooks from at most about `sample` vectors, drawn by a hash of their ids; None without a usable vector.
+
+    Unless given, the number of centroids a half grows with the square root of the table, up to 1024, so that cells stay small.
+    """
     total = vectors.count()
+    centroids = centroids or int(min(1024, max(16, 2 * total**0.5)))
     drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / max(total, 1)))
     usable = drawn.where("vector is not null").groupBy(F.size("vector")).count().orderBy(F.desc("count"), F.desc("size(vector)")).first()
     if usable is None or not usable[0]:
@@ -73,30 +88,70 @@ def train(vectors: DataFrame, centroids: int, sample: int = 20_000) -> Codebooks
 
 
 def visit(distances: list[np.ndarray], entries: np.ndarray, enough: int) -> list[int]:
-    """Occupied cells nearest first, by the sum of both centroid distances, until they hold `enough` entries."""
+    """Occupied cells nearest first, by the sum of both centroid distances, until they hold `enough` entries.
+
+    The heap holds the next cell of each first-half centroid reached so far. A centroid joins when the one before it has
+    given its nearest cell, since its own can't be nearer.
+    """
     orders = [np.argsort(d, kind="stable") for d in distances]
     first, second = (d[o].tolist() for d, o in zip(distances, orders))
-    heap, seen, found, held = [(first[0] + second[0], 0, 0)], {(0, 0)}, [], 0
+    held_in, found, held = entries.reshape(len(first), -1)[orders[0]][:, orders[1]], [], 0
+    heap = [(first[0] + second[0], 0, 0)]
     while heap and held < enough:
-        _, i, j = heapq.heappop(heap)
-        cell = int(orders[0][i]) * len(second) + int(orders[1][j])
-        if entries[cell]:
-            found.append(cell)
-            held += int(entries[cell])
-        for a, b in ((i + 1, j), (i, j + 1)):
-            if a < len(first) and b < len(second) and (a, b) not in seen:
-                seen.add((a, b))
-                heapq.heappush(heap, (first[a] + second[b], a, b))
+        _, i, j = heap[0]
+        if j + 1 < len(second):
+            heapq.heapreplace(heap, (first[i] + second[j + 1], i, j + 1))
+        else:
+            heapq.heappop(heap)
+        if not j and i + 1 < len(first):
+            heapq.heappush(heap, (first[i + 1] + second[0], i + 1, 0))
+        if n := held_in[i, j]:
+            found.append(int(orders[0][i]) * len(second) + int(orders[1][j]))
+            held += int(n)
     return found
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.35, least: int = 4000, centroids: int = 256) -> DataFrame:
+def entries_needed(entries: DataFrame, counts: np.ndarray, books: Codebooks, queries: np.ndarray, k: int, recall: float) -> int:
+    """How many entries the `queries` must look at to meet the share `recall` of their true `k` nearest.
+
+    Each task compares all its `entries` (cell, vector) with the queries and passes on only the `k` nearest of each.
+    """
+    if recall >= 1 or not len(queries):
+        return int(counts.sum())
+    asked = entries.sparkSession.sparkContext.broadcast(queries)
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x = asked.value
+        near, cell = np.full((len(x), k), np.inf), np.full((len(x), k), -1)
+        for batch in batches:
+            held, rows = matrix(batch.column(1), x.shape[1])
+            apart = np.maximum((x**2).sum(1)[:, None] - 2 * x @ held.T + (held**2).sum(1), 0)
+            apart[apart < 1e-12 * (x**2).sum(1)[:, None]] = np.inf  # the query itself
+            near = np.hstack([near, apart])
+            cell = np.hstack([cell, np.broadcast_to(batch.column(0).to_numpy()[rows], apart.shape)])
+            best = np.argpartition(near, k - 1, axis=1)[:, :k]
+            near, cell = np.take_along_axis(near, best, 1), np.take_along_axis(cell, best, 1)
+        row, at = np.nonzero(np.isfinite(near))
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(near[row, at]), pa.array(cell[row, at])], ["row", "apart", "cell"])
+
+    nearest_first = Window.partitionBy("row").orderBy("apart", "cell")
+    found = entries.select("cell", "vector").mapInArrow(closest, "row bigint, apart double, cell bigint").withColumn("n", F.row_number().over(nearest_first)).where(F.col("n") <= k)
+    width, occupied, needed = len(books.halves[1]), np.flatnonzero(counts), []
+    distances = books.distances(queries)
+    for row, cells in found.groupBy("row").agg(F.collect_list("cell")).collect():
+        a, b = (d[row] for d in distances)
+        cost = a[occupied // width] + b[occupied % width]
+        needed += [int(counts[occupied[cost <= a[c // width] + b[c % width]]].sum()) for c in cells]
+    return int(np.quantile(needed, recall, method="higher")) if needed else int(counts.sum())
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95, least: int = 1000, centroids: int | None = None) -> DataFrame:
     """The `k` nearest rows of `vectors` (vec_id, vector) for each row of `queries`, itself excluded.
 
     Returns query_id, rank, vec_id and score, the Euclidean distance in double precision; ties go to the smaller vec_id.
-    Null and zero vectors, those with null or non-finite components or of another length take no part. A query looks at
-    `share` of all distinct vectors, `least` of them at least. The default finds nine in ten true neighbours even among
-    vectors without any clusters; where vectors do cluster, a far smaller share does.
+    Null and zero vectors, those with null or non-finite components or of another length take no part. A query looks at as
+    many distinct vectors as a sample of the queries needed for the share `recall` of their true neighbours, and at `least`
+    so many. With a `recall` of 1 it looks at all.
     """
     spark, empty = vectors.sparkSession, "query_id bigint, rank int, vec_id bigint, score double"
     books = train(vectors, centroids)
@@ -126,7 +181,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
         counts[cell] = n
     sizes = spark.sparkContext.broadcast(counts)
 
-    rows, enough = counts.reshape(-1, width).sum(1), max(least, int(share * counts.sum()))
+    asked = materialize(distinct(queries).select(F.get("ids", F.lit(0)).alias("query"), "vector"))
+    trials = np.array([r[0] for r in asked.orderBy(F.xxhash64("query"), "query").limit(TRIALS).select("vector").collect()]).reshape(-1, books.size)
+    rows, enough = counts.reshape(-1, width).sum(1), max(least, entries_needed(entries, counts, books, trials, k, recall))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per query and first-half centroid it visits, with the second-half centroids of the cells there."""
@@ -160,7 +217,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
                 out[2].append(np.array([d for d, _ in near]))
         return pa.table([np.concatenate(c) for c in out], ["query", "vec_id", "score"])
 
-    asked = materialize(distinct(queries).select(F.get("ids", F.lit(0)).alias("query"), "vector"))
     first = F.floor(F.col("cell") / width)
     slices = F.get(F.array([F.lit(max(1, -(-int(n) // SLICE))) for n in rows]), first.cast("int"))
     sliced = entries.select(first.alias("first"), F.pmod(F.xxhash64("vector"), slices).alias("slice"), "cell", "vector", "ids")

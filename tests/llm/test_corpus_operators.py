@@ -269,6 +269,40 @@ def test_nearest_neighbours(spark):
         assert near == sorted((d, k) for k, d in enumerate(distance) if k != query)[:10]
 
 
+def brute_neighbours(x, query, k=10):
+    distance = np.sqrt(((x - x[query]) ** 2).sum(1))
+    return [v for _, v in sorted((d, v) for v, d in enumerate(distance) if v != query)[:k]]
+
+
+@pytest.mark.parametrize("spread, most", [(0.05, 0.05), (5.0, 0.7)])
+def test_search_looks_at_as_many_vectors_as_it_needs(spark, monkeypatch, spread, most):
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(150, 12)), 40, axis=0) + spread * rng.normal(size=(6000, 12))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, vector array<double>")
+    looked, needed = [], neighbours.entries_needed
+    monkeypatch.setattr(neighbours, "entries_needed", lambda *a: looked.append(needed(*a)) or looked[-1])
+    found = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), least=50).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(found[q] & set(brute_neighbours(x, q))) for q in range(0, 6000, 50)]
+    assert all(len(near) == 10 for near in found.values()) and sum(hits) / (10 * len(hits)) >= 0.9
+    assert looked[0] < most * len(x)
+
+
+def test_cells_are_visited_nearest_first():
+    rng = np.random.default_rng(1)
+    a, b, entries = rng.random(7), rng.random(5), rng.integers(0, 3, 35)
+    order = [c for c in np.argsort((a[:, None] + b).ravel(), kind="stable").tolist() if entries[c]]
+    assert neighbours.visit([a, b], entries, 10**9) == order
+    some = neighbours.visit([a, b], entries, 8)
+    assert some == order[: len(some)] and entries[some[:-1]].sum() < 8 <= entries[some].sum()
+
+
+def test_no_neighbours_in_an_empty_table(spark):
+    vectors = spark.createDataFrame([], "vec_id bigint, vector array<double>")
+    assert neighbours.nearest(vectors, vectors).count() == 0
+
+
 @pytest.mark.parametrize("query", [language_id.document_languages, quality.document_quality, token_files.token_file_contents, packing.packed_documents, substring_dedup.documents_without_repeats, simhash.document_groups, sharding.sharded_documents, minhash.document_fingerprints, pieces.document_pieces])
 def test_empty_table(spark, empty, query):
     assert query(spark, empty).count() == 0
