@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import materialize
+from gustline.llm.storage import bucket_count, materialize
+from gustline.llm.words import scramble
 
-#: Distinct vectors compared with the queries of a cell at a time.
-SLICE = 4096
+#: Entries of a cell that stay together, and about how many a task holds at a time.
+SLICE, HELD = 4096, 32768
 #: Queries on which the number of entries to look at is measured.
 TRIALS = 100
 
@@ -183,47 +184,76 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
 
     asked = materialize(distinct(queries).select(F.get("ids", F.lit(0)).alias("query"), "vector"))
     trials = np.array([r[0] for r in asked.orderBy(F.xxhash64("query"), "query").limit(TRIALS).select("vector").collect()]).reshape(-1, books.size)
-    rows, enough = counts.reshape(-1, width).sum(1), max(least, entries_needed(entries, counts, books, trials, k, recall))
+    enough = max(least, entries_needed(entries, counts, books, trials, k, recall))
+    parts, slices = max(bucket_count(spark), int(counts.sum()) // HELD), -(-counts // SLICE)
+    sliced = spark.sparkContext.broadcast(slices.astype(np.int32))
+    row_type = "part bigint, asks boolean, cells array<int>, vector array<double>, ids array<bigint>"
+
+    def part_of(cell: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        return (scramble(cell.astype(np.uint64) + (piece.astype(np.uint64) << np.uint64(32))) % np.uint64(parts)).astype(np.int64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cells are dealt into parts whole; only one that holds very many entries is cut into pieces."""
+        for batch in batches:
+            cell, ids = batch.column(0).to_numpy(), batch.column(2)
+            least_id = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
+            part = part_of(cell, scramble(least_id.astype(np.uint64)) % sliced.value[cell].astype(np.uint64))
+            own = pa.ListArray.from_arrays(pa.array(np.arange(len(cell) + 1, dtype=np.int32)), pa.array(cell.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.zeros(len(cell), bool)), own, batch.column(1), ids], ["part", "asks", "cells", "vector", "ids"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per query and first-half centroid it visits, with the second-half centroids of the cells there."""
+        """A row per query and part, with the cells that it visits there."""
         for batch in batches:
             x, _ = matrix(batch.column(1), codes.value.size)
             for row, (a, b) in enumerate(zip(*codes.value.distances(x))):
-                cells = np.sort(visit([a, b], sizes.value, enough))
-                first, at = np.unique(cells // width, return_index=True)
-                seconds = np.split((cells % width).astype(np.int32), at[1:])
-                pieces = [(f, s, c) for f, c in zip(first.tolist(), seconds) for s in range(-(-int(rows[f]) // SLICE))]
-                same = pa.array(np.full(len(pieces), row))
-                columns = [pa.array([p[i] for p in pieces], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int32())))]
-                yield pa.RecordBatch.from_arrays([*columns, batch.column(0).take(same), batch.column(1).take(same)], ["first", "slice", "seconds", "query", "vector"])
-
-    def compare(key: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
-        out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
-        if len(asked) and len(held):
-            q, x = (matrix(t.column("vector").combine_chunks(), codes.value.size)[0] for t in (asked, held))
-            ids, query = held.column("ids").to_pylist(), asked.column("query").to_numpy()
-            second, seconds = held.column("cell").to_numpy() % width, asked.column("seconds").combine_chunks()
-            for at, (row, vector) in enumerate(zip(query, q)):
-                visited = np.zeros(width, bool)
-                visited[seconds[at].values.to_numpy()] = True
-                mine = np.flatnonzero(visited[second])
-                distance = np.sqrt(((x[mine] - vector) ** 2).sum(1))
-                limit = np.partition(distance, k)[k] if len(distance) > k + 1 else np.inf
-                near = [(distance[i], v) for i in np.flatnonzero(distance <= limit) for v in ids[mine[i]]]
-                near = sorted(near)[: k + 1]
-                out[0].append(np.full(len(near), row))
-                out[1].append(np.array([v for _, v in near], np.int64))
-                out[2].append(np.array([d for d, _ in near]))
-        return pa.table([np.concatenate(c) for c in out], ["query", "vec_id", "score"])
-
-    first = F.floor(F.col("cell") / width)
-    slices = F.get(F.array([F.lit(max(1, -(-int(n) // SLICE))) for n in rows]), first.cast("int"))
-    sliced = entries.select(first.alias("first"), F.pmod(F.xxhash64("vector"), slices).alias("slice"), "cell", "vector", "ids")
+                cells = np.array(visit([a, b], sizes.value, enough), np.int64)
+                pieces = sliced.value[cells]
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                cells = np.repeat(cells, pieces)
+                part = part_of(cells, piece)
+                order = np.argsort(part, kind="stable")
+                own, at = np.unique(part[order], return_index=True)
+                visited = pa.ListArray.from_arrays(pa.array(np.append(at, len(order)).astype(np.int32)), pa.array(cells[order].astype(np.int32)))
+                same = pa.array(np.full(len(own), row))
+                query = pa.array([[batch.column(0)[row].as_py()]] * len(own), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.ones(len(own), bool)), visited, batch.column(1).take(same), query], ["part", "asks", "cells", "vector", "ids"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest entries of every query in each part. A part's entries come first and are held; its queries stream by."""
+        current, held, entry = None, [], None
+        visited = np.zeros(len(sizes.value), bool)
+        for batch in (b for b in batches if b.num_rows):
+            part, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (asks[1:] != asks[:-1])))
+            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]):
+                if part[a] != current:
+                    current, held, entry = part[a], [], None
+                if not asks[a]:
+                    held.append(batch.slice(a, b - a))
+                    continue
+                if not held:
+                    continue
+                if entry is None:
+                    table = pa.Table.from_batches(held).combine_chunks()
+                    entry = table.column("cells").combine_chunks().flatten().to_numpy(), matrix(table.column("vector").combine_chunks(), codes.value.size)[0], table.column("ids").to_pylist()
+                cell, x, ids = entry
+                asked_here, out = batch.slice(a, b - a), []
+                for cells, vector, query in zip(asked_here.column(2), matrix(asked_here.column(3), codes.value.size)[0], asked_here.column(4).to_pylist()):
+                    cells = cells.values.to_numpy()
+                    visited[cells] = True
+                    mine = np.flatnonzero(visited[cell])
+                    visited[cells] = False
+                    distance = np.sqrt(((x[mine] - vector) ** 2).sum(1))
+                    limit = np.partition(distance, k)[k] if len(distance) > k + 1 else np.inf
+                    near = sorted((distance[i], v) for i in np.flatnonzero(distance <= limit) for v in ids[mine[i]])
+                    out += [(query[0], v, d) for d, v in near[: k + 1]]
+                columns = zip(*out) if out else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query", "vec_id", "score"])
+
     # The queries are a small table, but each walks thousands of cells: spread them over all tasks.
     spread = asked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query")
-    searched = spread.mapInArrow(visits, "first bigint, slice bigint, seconds array<int>, query bigint, vector array<double>")
-    found = searched.groupBy("first", "slice").cogroup(sliced.groupBy("first", "slice")).applyInArrow(compare, "query bigint, vec_id bigint, score double")
+    met = entries.select("cell", "vector", "ids").mapInArrow(deal, row_type).union(spread.mapInArrow(visits, row_type))
+    found = met.repartition(parts, "part").sortWithinPartitions("part", "asks").mapInArrow(compare, "query bigint, vec_id bigint, score double")
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     found = materialize(found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n"))
     each = queries.select(F.col("vec_id").cast("bigint").alias("query_id"), F.transform(F.col("vector").cast("array<double>"), lambda v: v + 0.0).alias("vector"))

@@ -274,8 +274,9 @@ def brute_neighbours(x, query, k=10):
     return [v for _, v in sorted((d, v) for v, d in enumerate(distance) if v != query)[:k]]
 
 
-@pytest.mark.parametrize("spread, most", [(0.05, 0.05), (5.0, 0.7)])
-def test_search_looks_at_as_many_vectors_as_it_needs(spark, monkeypatch, spread, most):
+@pytest.mark.parametrize("spread, most, piece", [(0.05, 0.05, 4096), (5.0, 0.7, 3)])
+def test_search_looks_at_as_many_vectors_as_it_needs(spark, monkeypatch, spread, most, piece):
+    monkeypatch.setattr(neighbours, "SLICE", piece)
     rng = np.random.default_rng(6)
     x = np.repeat(rng.normal(size=(150, 12)), 40, axis=0) + spread * rng.normal(size=(6000, 12))
     vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, vector array<double>")
