@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import bucket_count, materialize
+from gustline.llm.storage import materialize
 from gustline.llm.words import scramble
 
 #: Entries of a cell that stay together, and about how many a task holds at a time.
 SLICE, HELD = 4096, 32768
+#: Parts into which cells are dealt, if that many entries need no more. Each part answers each query that visits it.
+PARTS = 64
 #: Queries on which the number of entries to look at is measured.
 TRIALS = 100
 
@@ -185,7 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     asked = materialize(distinct(queries).select(F.get("ids", F.lit(0)).alias("query"), "vector"))
     trials = np.array([r[0] for r in asked.orderBy(F.xxhash64("query"), "query").limit(TRIALS).select("vector").collect()]).reshape(-1, books.size)
     enough = max(least, entries_needed(entries, counts, books, trials, k, recall))
-    parts, slices = max(bucket_count(spark), int(counts.sum()) // HELD), -(-counts // SLICE)
+    parts, slices = max(PARTS, int(counts.sum()) // HELD), -(-counts // SLICE)
     sliced = spark.sparkContext.broadcast(slices.astype(np.int32))
     row_type = "part bigint, asks boolean, cells array<int>, vector array<double>, ids array<bigint>"
 
