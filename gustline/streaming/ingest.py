@@ -34,6 +34,7 @@ from gustline.functions.calendar import date_from_day_of_year
 from gustline.functions.numbers import is_whole, parse_number
 from gustline.operators import aggregates, quality
 from gustline.operators.ingest import year_value_ok
+from gustline.operators.joins import spread_by
 from gustline.operators.lookups import measure_specs
 from gustline.plans.raw_processing import RawStages, hourly_order, rain_table
 from gustline.session import materialize
@@ -41,6 +42,9 @@ from gustline.sources.tables import LOGGER_LINE_COLUMNS, LOGGER_LINES_SCHEMA
 
 PARTITION_KEYS = ("year_key", "day_key")
 
+#: Tasks that share the lines of a batch that belong to no day.
+UNDATED_PARTS = 16
+
 
 def with_partition_keys(lines: DataFrame) -> DataFrame:
     """Raw lines plus the record's year and day (null when not whole), read from fields 2 and 3 only."""
@@ -88,7 +92,9 @@ class HourlyIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         routed = with_partition_keys(batch)
-        routed.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.tables.lines)
+        undated = F.when(F.col("year_key").isNull() | F.col("day_key").isNull(), F.col("line_id") % UNDATED_PARTS)
+        dealt = spread_by(routed.withColumn("undated_part", undated), *PARTITION_KEYS, "undated_part").drop("undated_part")
+        dealt.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.tables.lines)
         touched = routed.select(*PARTITION_KEYS).distinct().collect()
         if not touched:
             return
@@ -118,9 +124,12 @@ def _any_day(touched: Sequence[Row]) -> Column:
 
 
 def _replace(df: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the partitions named by ``touched``; one that has no rows left keeps only a marker that readers skip."""
+    """Replace the partitions named by ``touched``; one that has no rows left keeps only a marker that readers skip.
+
+    Rows meet by partition before the write, so a day is one file however many tasks computed its rows.
+    """
     marked = df.withColumn("is_row", F.lit(True)).unionByName(touched.distinct().withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    spread_by(marked, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def _replace_days(df: DataFrame, days: DataFrame, path: str) -> None:

@@ -53,6 +53,15 @@ def test_stream_with_restart_matches_batch(spark, tables, tmp_path):
     assert compare(read_alerts(spark, store, 30.0).toPandas(), aggregates.high_wind_days(batch_daily, 30.0).toPandas()) == []
 
 
+def test_a_batch_writes_each_day_once(spark, tables, tmp_path):
+    landing, store = str(tmp_path / "landing"), tmp_path / "store"
+    tables.logger_lines.repartition(6).write.parquet(landing)
+    start_hourly_ingest(spark, landing, str(store), tables.calibrations, tables.measures).awaitTermination()
+    for table, day in (("hourly_raw", "year=*/day_part=*"), ("rain_raw", "year=*/day_part=*"), ("daily_weather", "Date=*"), ("lines", "year_key=2*/day_key=[0-9]*")):
+        days = list((store / table).glob(day))
+        assert days and all(len(list(d.glob("*.parquet"))) == 1 for d in days), table
+
+
 def test_upsert_keeps_stored_rows_and_adds_new_keys(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     tables = TableSet(spark, tables_dir)
