@@ -22,6 +22,14 @@ def test_dedup_ignores_partitioning_and_is_idempotent(spark, data_root):
     assert once.count() == again.count()
 
 
+def test_a_test_of_parsed_fields_does_not_split_the_line_again(spark, data_root, capsys):
+    tables = TableSet(spark, os.path.join(data_root, "sf0.001"))
+    raw_processing.layout_mismatches(ingest.parse_logger_lines(tables.logger_lines), tables.stations).explain()
+    ingest.lines_of_year(tables.logger_lines, None).explain()
+    tests = [step for step in capsys.readouterr().out.splitlines() if "- Filter" in step or " Filter " in step]
+    assert tests and not any("split(" in step for step in tests)
+
+
 def test_long_route_equals_wide_route(spark, data_root):
     tables = TableSet(spark, os.path.join(data_root, "sf0.001"))
     specs = measure_specs(tables.measures)
