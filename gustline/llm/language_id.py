@@ -1,6 +1,6 @@
 """Language identification by cross-parsing entropy.
 
-For every language a suffix automaton of labelled text is built. A new text is parsed greedily into the longest
+For every language a suffix automaton of the usual words of all its labelled texts is built. A new text is parsed greedily into the longest
 phrases that occur in that text; the language that needs the fewest phrases, weighted by what a phrase costs to point
 at, explains the text best. All languages share one transition table, and a batch of texts is parsed block by block
 in step, so a step costs a few array operations for thousands of blocks.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.storage import in_fold
@@ -21,6 +21,8 @@ from gustline.llm.words import row_groups, text_bytes
 
 UNDETERMINED = "und"
 BLOCK = 256
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]{{1,24}}"
 
 
 @dataclass
@@ -97,32 +99,28 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(list(coded), classes, np.array(roots, np.int64), np.array(edges, np.int64).reshape(-1, 3).T, n, bits)
 
 
-def labelled_windows(docs: DataFrame, texts_per_language: int, window_chars: int = 1000) -> list[Row]:
-    """(lang, n, doc_id, part): per non-null `lang` a bounded draw of the documents outside the held-out fold.
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """(lang, text) of every document that names its language and lies outside the held-out fold."""
+    return docs.where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id")) & (F.length("text") > 0)).select("lang", "text")
 
-    They are the `texts_per_language` documents with the smallest id hash, numbered by it from 1, with one window of at most
-    `window_chars` characters from each, at a place drawn from the same hash.
-    """
-    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id")) & (F.length("text") > 0))
-    draw = F.xxhash64("doc_id")
-    first = Window.partitionBy("lang").orderBy(draw, "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts_per_language)
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - window_chars, F.lit(0)) + 1)
-    part = F.substring("text", start.cast("int"), F.lit(window_chars)).alias("part")
-    return known.join(F.broadcast(chosen.groupBy("doc_id").agg(F.min("n").alias("n"))), "doc_id").select("lang", "n", "doc_id", part).collect()
 
+def usual_words(texts: DataFrame, one_in: int = 50_000) -> dict[str, str]:
+    """Per language the words that make up at least one in `one_in` of all its words, most frequent first.
 
-def learn(windows: list[Row]) -> LanguageModel:
-    """A model of each language in these windows."""
-    samples: dict[str, list[str]] = {}
-    for row in sorted(windows, key=lambda r: (r.lang, r.doc_id, r.part)):
-        samples.setdefault(row.lang, []).append(row.part)
-    return build_model({k: " ".join(v) for k, v in samples.items()})
+    All texts are counted in full. At most `one_in` words can be that frequent, so the result stays small for any table.
+    Scripts that put no spaces between words are counted by pairs of signs.
+    """
+    words = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).groupBy("lang", "word").count()
+    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
+    found: dict[str, list[str]] = {}
+    for row in sorted(words.join(F.broadcast(totals), "lang").where(F.col("count") * one_in >= F.col("total")).collect(), key=lambda r: (-r["count"], r.word)):
+        found.setdefault(row.lang, []).append(row.word)
+    return {lang: " ".join(own) for lang, own in found.items()}
 
 
-def train(docs: DataFrame, texts_per_language: int = 48) -> LanguageModel:
-    """Learn every non-null `lang` of the documents outside the held-out fold, from a bounded draw of their text."""
-    return learn(labelled_windows(docs, texts_per_language))
+def train(docs: DataFrame) -> LanguageModel:
+    """Learn every non-null `lang` from all documents outside the held-out fold."""
+    return build_model(usual_words(labelled_texts(docs)))
 
 
 def count_phrases(model: LanguageModel, table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -149,23 +147,6 @@ def count_phrases(model: LanguageModel, table: np.ndarray, data: np.ndarray, off
     return out
 
 
-def phrase_limits(model: LanguageModel, windows: list[Row], share: float = 0.99, margin: float = 1.4) -> dict[str, float]:
-    """Phrases per byte up to which a text counts as written in each language.
-
-    Taken from `windows` that the model did not learn: `margin` times the rate that a `share` of a language's own texts
-    keep to. Text in a language that was never learned needs more phrases than that in any other. A language with fewer
-    than 20 such windows takes the greatest limit of the others; without any, all texts pass.
-    """
-    table, limits = model.table(), {}
-    for k, lang in enumerate(model.languages):
-        own = pa.array([row.part for row in windows if row.lang == lang], pa.string())
-        if len(own) >= 20:
-            data, offsets = text_bytes(own)
-            limits[lang] = margin * float(np.quantile(count_phrases(model, table, data, offsets)[:, k] / np.diff(offsets), share))
-    widest = max(limits.values(), default=float("inf"))
-    return {lang: limits.get(lang, widest) for lang in model.languages}
-
-
 def predictor(spark: SparkSession, model: LanguageModel):
     """A column function: text to struct(lang, score, phrase_rate).
 
@@ -208,15 +189,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", in_fold(F.col("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.phrase_rate")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, learned: int = 48, measured: int = 256) -> DataFrame:
+def phrase_limits(texts: DataFrame, predict, share: float = 0.99, margin: float = 1.4) -> dict[str, float]:
+    """Phrases per byte up to which a text counts as written in each language.
+
+    It is `margin` times the rate that a `share` of all labelled texts of the language keep to. Text in a language that was
+    never learned needs more phrases than that in any other. A language with fewer than 20 texts takes the greatest limit
+    of the others; without any, all texts pass. Rates are rounded, so that few distinct ones are held at a time.
+    """
+    own = texts.select("lang", predict(F.col("text")).alias("found")).where("found.lang = lang")
+    rates = own.groupBy("lang").agg(F.count("lang").alias("n"), F.percentile(F.round("found.phrase_rate", 4), share).alias("rate")).collect()
+    limits = {row.lang: margin * row.rate for row in rates if row.n >= 20}
+    widest = max(limits.values(), default=float("inf"))
+    return {row.lang: limits.get(row.lang, widest) for row in rates}
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language explains; name the language where it was null.
 
-    Per language `learned` labelled texts make the model and `measured` others the limit of what it explains.
+    All labelled texts make the model, and the limit of what it explains.
     """
-    windows = labelled_windows(docs, learned + measured)
-    model = learn([row for row in windows if row.n <= learned])
-    limits = phrase_limits(model, [row for row in windows if row.n > learned])
-    found = docs.withColumn("__found", predictor(spark, model)(F.col("text")))
-    limit = F.coalesce(*[F.when(F.col("__found.lang") == lang, F.lit(most)) for lang, most in limits.items()], F.lit(0.0))
+    model = train(docs)
+    predict = predictor(spark, model)
+    limits = phrase_limits(labelled_texts(docs), predict)
+    widest = max(limits.values(), default=float("inf"))
+    found = docs.withColumn("__found", predict(F.col("text")))
+    limit = F.coalesce(*[F.when(F.col("__found.lang") == lang, F.lit(most)) for lang, most in limits.items()], F.lit(widest))
     kept = found.where((F.col("__found.lang") != UNDETERMINED) & (F.col("__found.phrase_rate") <= limit))
     return kept.withColumn("lang", F.coalesce("lang", "__found.lang")).drop("__found")

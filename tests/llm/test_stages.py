@@ -51,6 +51,14 @@ def test_unlearned_languages_and_texts_without_letters_go(spark, docs, tables, c
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_every_labelled_text_counts_in_the_language_model(spark):
+    """Made-up texts: a word that stands once in each of 800 texts is learned wherever it stands, and all texts are counted."""
+    rows = [(k, "filler " * (k % 400) + f"rare{k} common", "en", None, None) for k in range(800)]
+    learned = [k for k, *_ in rows if zlib.crc32(str(k).encode()) % 5]
+    words = language_id.usual_words(language_id.labelled_texts(spark.createDataFrame(rows, SCHEMA)), 1_000_000)["en"].split()
+    assert set(words) == {"filler", "common", *(f"rare{k}" for k in learned)} and words[0] == "filler"
+
+
 def test_low_quality_goes(spark, docs, tables):
     kept = {r.doc_id for r in quality.keep_good_quality(spark, docs, tables).collect()}
     assert len(kept & {i for i in range(300) if i % 5 == 1}) <= 3 and len(kept) >= 235
