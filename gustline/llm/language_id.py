@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import in_fold
+from gustline.llm.storage import in_fold, limit_batches
 from gustline.llm.words import row_groups, text_bytes
 
 UNDETERMINED = "und"
@@ -154,6 +154,7 @@ def predictor(spark: SparkSession, model: LanguageModel):
     per byte it needs: near 1 where no learned language explains the text. Texts that are null or have no letter are
     `und` with score 0; ties go to the first language by name. A filter on the result does not run the model again.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("phrase_rate", pa.float64())])
 

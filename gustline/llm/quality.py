@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import in_fold
+from gustline.llm.storage import in_fold, limit_batches
 from gustline.llm.words import WordHasher, find_words, row_groups, text_bytes
 
 VOCABULARY = 1 << 15
@@ -137,6 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, vector_texts: int = 1500, window_c
     Bounds of the sample: word vectors come from one window of `window_chars` characters in about `vector_texts`
     documents, the network from the whole texts of about `labelled_rows`, both drawn by a hash of the id.
     """
+    limit_batches(docs.sparkSession)
     marked = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     marked = marked.where(~in_fold(F.col("doc_id")))
     total = marked.count()
@@ -167,6 +168,7 @@ def scorer(spark: SparkSession, model: QualityModel | None):
     """A column function: text to the probability of label 1. Null reads as empty; without any label all score 0.5."""
     if model is None:
         return lambda text: F.lit(0.5)
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

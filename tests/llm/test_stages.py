@@ -5,7 +5,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gustline.llm import language_id, packing, quality, simhash, substring_dedup
@@ -123,3 +125,14 @@ def test_plans_are_the_shortest_and_use_every_piece_once():
 def test_completion_beats_best_fit_where_lengths_are_alike():
     counts = np.bincount(np.random.default_rng(1).integers(1000, 1700, 3000), minlength=4097)
     assert sum(n for n, _ in packing.plan_sequences(counts, 4096)) < 0.93 * sum(n for n, _ in packing.best_fit(counts, 4096))
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    quality.scorer(spark, quality.QualityModel(None, [], 1.0))
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat('word ', 20000) AS text")
+    assert max(row[0] for row in texts.select(batch_bytes("text")).collect()) < 10_000_000
