@@ -25,18 +25,19 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.config import HIGH_WIND_MPH
 from gustline.functions.calendar import date_from_day_of_year
 from gustline.functions.numbers import is_whole, parse_number
-from gustline.operators import aggregates, quality
+from gustline.operators import aggregates, ingest, quality
 from gustline.operators.ingest import year_value_ok
 from gustline.operators.joins import spread_by
 from gustline.operators.lookups import measure_specs
-from gustline.plans.raw_processing import RawStages, hourly_order, rain_table
+from gustline.plans.raw_processing import hourly_from_lines, hourly_order, rain_table
 from gustline.session import materialize
 from gustline.sources.tables import LOGGER_LINE_COLUMNS, LOGGER_LINES_SCHEMA
 
@@ -99,42 +100,53 @@ class HourlyIngest:
         if not touched:
             return
         stored = self.spark.read.parquet(self.tables.lines).where(_any_day(touched))
-        stages = RawStages(stored.select(*LOGGER_LINE_COLUMNS), self.calibrations, None)
-        hourly = materialize(stages.hourly_raw, "stream-hourly")
-        days = self.spark.createDataFrame(touched, "year int, day int")
-        _replace_days(hourly, days, self.tables.hourly)
-        _replace_days(rain_table(stages.rain), days, self.tables.rain)
+        keyed = ingest.keyed_lines(stored)
+        rain = materialize(ingest.distinct_rain(keyed), "stream-rain")
+        first = ingest.first_hourly_lines(keyed, rain, deal_by=("year", "day"))
+        _replace_days(hourly_from_lines(first, self.calibrations), touched, self.tables.hourly)
+        _replace_days(spread_by(rain_table(rain), "year", "day"), touched, self.tables.rain)
+        hourly = self.spark.read.parquet(self.tables.hourly).where(_any_day(touched, "year", "day_part") & F.col("is_row"))
         qc = quality.mask_to_null(quality.add_calendar(hourly), self.specs)
-        dates = days.select(date_from_day_of_year(F.col("year"), F.col("day")).alias("Date")).where("Date is not null")
-        _replace(aggregates.daily_weather(qc), dates, self.tables.daily, ["Date"])
+        days = self.spark.createDataFrame(touched, "year int, day int")
+        dates = days.select(date_from_day_of_year(F.col("year"), F.col("day")).alias("Date")).where("Date is not null").distinct().collect()
+        _replace(spread_by(aggregates.daily_weather(qc), "Date"), dates, self.tables.daily, ["Date"])
 
 
-def _any_day(touched: Sequence[Row]) -> Column:
-    """A filter on the line store's partitions: the days of one batch, at most one per calendar day in it."""
+def _any_day(touched: Sequence[Row], year_key: str = "year_key", day_key: str = "day_key") -> Column:
+    """A filter on a table's partitions: the days of one batch, at most one per calendar day in it."""
     by_year: dict[int | None, list[int | None]] = {}
     for year, day in touched:
         by_year.setdefault(year, []).append(day)
     found = F.lit(False)
     for year, days in by_year.items():
-        day = F.col("day_key").isin(*[d for d in days if d is not None])
+        day = F.col(day_key).isin(*[d for d in days if d is not None])
         if None in days:
-            day = F.coalesce(day, F.lit(False)) | F.col("day_key").isNull()
-        found = found | (F.col("year_key").eqNullSafe(F.lit(year)) & day)
+            day = F.coalesce(day, F.lit(False)) | F.col(day_key).isNull()
+        found = found | (F.col(year_key).eqNullSafe(F.lit(year)) & day)
     return found
 
 
-def _replace(df: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
+def _replace(df: DataFrame, touched: Sequence[Row], path: str, keys: list[str]) -> None:
     """Replace the partitions named by ``touched``; one that has no rows left keeps only a marker that readers skip.
 
-    Rows meet by partition before the write, so a day is one file however many tasks computed its rows.
+    The rows of a partition should lie in one task, which then writes them as one file.
     """
-    marked = df.withColumn("is_row", F.lit(True)).unionByName(touched.distinct().withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-    spread_by(marked, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    spark, found = df.sparkSession, Observation()
+
+    def write(rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+    write(df.withColumn("is_row", F.lit(True)).observe(found, F.collect_set(F.struct(*keys)).alias("parts")))
+    empty = {tuple(part) for part in touched} - {tuple(part) for part in found.get["parts"]}
+    if empty:
+        marks = spark.createDataFrame(sorted(empty, key=str), T.StructType([df.schema[key] for key in keys]))
+        columns = [F.col(c.name) if c.name in keys else F.lit(None).cast(c.dataType).alias(c.name) for c in df.schema]
+        write(spread_by(marks.select(*columns, F.lit(False).alias("is_row")), *keys))
 
 
-def _replace_days(df: DataFrame, days: DataFrame, path: str) -> None:
+def _replace_days(df: DataFrame, days: Sequence[Row], path: str) -> None:
     """Replace whole days of records; the day stays a column of the rows too."""
-    _replace(df.withColumn("day_part", F.col("day")), days.withColumn("day_part", F.col("day")), path, ["year", "day_part"])
+    _replace(df.withColumn("day_part", F.col("day")), days, path, ["year", "day_part"])
 
 
 def start_hourly_ingest(
