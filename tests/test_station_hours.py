@@ -1,6 +1,6 @@
 """The line of each station hour is found while lines are still text, and every row is moved only once."""
 
-from gustline.operators import ingest
+from gustline.operators import aggregates, ingest
 
 MEASURED = ",".join(["1.5"] * 23)
 
@@ -38,3 +38,10 @@ def test_a_plain_line_reads_as_any_other(spark):
     lines = spark.createDataFrame([(1, fields), (2, fields + ",NA")], "line_id bigint, line string")
     plain, other = ingest.parse_fields(lines).drop("field_count").orderBy("line_id").collect()
     assert plain[1:] == other[1:] and plain[1:12] == (1.0, 0.5, -2000.0, None, 4.0, None, None, None, None, None, 7.0)
+
+
+def test_summaries_with_sketches_meet_by_station(spark, capsys):
+    rows = spark.createDataFrame([(k % 3, float(k)) for k in range(30)], "sta bigint, bar double")
+    found = aggregates.station_measure_stats(rows, ["bar"], approx=True)
+    assert "partial_percentile_approx" not in plan_of(found, capsys).split("Exchange")[-1]
+    assert sorted((r.sta, r.n, r.min, r.max) for r in found.collect()) == [(k, 10, float(k), 27.0 + k) for k in range(3)]
