@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import middle_value
 from gustline.operators.joins import spread_by
+from gustline.operators.outliers import ROWS, medians
 from gustline.session import materialize
 
 #: Stations whose coordinates may be held by every task: 24 bytes each.
@@ -77,16 +77,36 @@ def monthly_bias(hours: DataFrame, stations: DataFrame, measures: Sequence[str],
     """(sta, variable, year, month, hours, bias): how far each measure lies from that of the nearest stations.
 
     An hour's difference is its value minus the median of those that the `neighbours` nearest stations measured at the same
-    `dt`; it counts if there is one. `bias` is the month's median difference, rounded to 6 decimals. Every hour is sent once
-    to each station that has it for a neighbour, so hours meet in one shuffle without being paired.
+    `dt`; it counts if there is one. `bias` is the month's median difference, rounded to 6 decimals. `hours` has one row per
+    station and `dt`. All stations' hours of a day meet in one task, so each is sent there once, whomever it is near to.
     """
     placed = stations.where("latitude is not null and longitude is not null").dropDuplicates(["station_id"])
-    own = placed.select(F.col("station_id").alias("sta"), F.col("station_id").alias("donor"))
-    near = nearest_stations(placed, 0, neighbours).select("sta", "donor").union(own).groupBy("donor").agg(F.collect_list("sta").alias("to"))
-    sent = hours.withColumnRenamed("sta", "donor").join(near, "donor").select("donor", "dt", *measures, F.explode("to").alias("sta"))
-    is_own = F.col("donor") == F.col("sta")
-    met = spread_by(sent, "sta", "dt").groupBy("sta", "dt").agg(*[F.struct(F.max(F.when(is_own, F.col(m))).alias("own"), F.collect_list(F.when(~is_own, F.col(m))).alias("near")).alias(m) for m in measures])
-    apart = F.array(*[F.struct(F.lit(m).alias("variable"), (F.col(f"{m}.own") - middle_value(F.col(f"{m}.near"))).alias("apart")) for m in measures])
-    counted = met.select("sta", F.year("dt").alias("year"), F.month("dt").alias("month"), F.inline(F.filter(apart, lambda d: d["apart"].isNotNull())))
-    found = counted.groupBy("sta", "variable", "year", "month").agg(F.count("apart").alias("hours"), F.round(F.median("apart"), 6).alias("bias"))
-    return found.select("sta", "variable", "year", "month", "hours", "bias")
+    near = nearest_stations(placed, 0, neighbours).groupBy("sta").agg(F.collect_list("donor").alias("near"))
+
+    def differ(day: pa.Table) -> pa.Table:
+        known, sta = np.unique(day.column("sta").to_numpy(), return_inverse=True)
+        place = np.unique(day.column("hour").to_numpy(), return_inverse=True)[1] * len(known)
+        values = np.stack([day.column(m).to_numpy().astype(float) for m in measures], 1)
+        order = np.argsort(place + sta)
+        at, lists = (place + sta)[order], day.column("near").combine_chunks()
+        donors = np.full((len(sta), neighbours), -1)
+        n = lists.value_lengths().to_numpy()
+        ids = lists.flatten().to_numpy()
+        found = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+        donors[np.arange(neighbours) < n[:, None]] = np.where(known[found] == ids, found, -1)
+        apart = np.empty_like(values)
+        for low in range(0, len(sta), ROWS):
+            own = slice(low, low + ROWS)
+            wanted = place[own, None] + donors[own]
+            row = np.minimum(np.searchsorted(at, wanted), len(at) - 1)
+            met = (at[row] == wanted) & (donors[own] >= 0)
+            apart[own] = values[own] - medians(np.where(met[:, :, None], values[order[row]], np.nan))
+        columns = [pa.array(apart[:, k], pa.float64(), from_pandas=True) for k in range(len(measures))]
+        return pa.table([day.column("sta"), day.column("year"), day.column("month"), *columns], ["sta", "year", "month", *measures])
+
+    dated = hours.join(near, "sta").select("sta", "near", F.to_date("dt").alias("date"), F.hour("dt").alias("hour"), F.year("dt").alias("year"), F.month("dt").alias("month"), *measures)
+    schema = "sta bigint, year int, month int, " + ", ".join(f"{m} double" for m in measures)
+    by_month = spread_by(dated.groupBy("date").applyInArrow(differ, schema), "sta", "year", "month").groupBy("sta", "year", "month")
+    found = by_month.agg(*[F.struct(F.lit(m).alias("variable"), F.count(m).alias("hours"), F.round(F.median(m), 6).alias("bias")).alias(m) for m in measures])
+    rows = found.select("sta", "year", "month", F.inline(F.filter(F.array(*measures), lambda r: r["hours"] > 0)))
+    return rows.select("sta", "variable", "year", "month", "hours", "bias")

@@ -1,6 +1,9 @@
 """The line of each station hour is found while lines are still text, and every row is moved only once."""
 
+import datetime as dt
+
 from gustline.operators import aggregates, ingest
+from gustline.operators.neighbours import monthly_bias
 
 MEASURED = ",".join(["1.5"] * 23)
 
@@ -45,3 +48,12 @@ def test_summaries_with_sketches_meet_by_station(spark, capsys):
     found = aggregates.station_measure_stats(rows, ["bar"], approx=True)
     assert "partial_percentile_approx" not in plan_of(found, capsys).split("Exchange")[-1]
     assert sorted((r.sta, r.n, r.min, r.max) for r in found.collect()) == [(k, 10, float(k), 27.0 + k) for k in range(3)]
+
+
+def test_hours_are_not_copied_for_each_neighbour(spark, capsys):
+    stations = spark.createDataFrame([(k, 35.0, -106.0 - k / 10) for k in range(1, 5)], "station_id bigint, latitude double, longitude double")
+    values = {1: 10.0, 2: 4.0, 3: 6.0, 4: None}
+    hours = spark.createDataFrame([(k, dt.datetime(2024, 5, 1, h), v) for k, v in values.items() for h in range(3)], "sta bigint, dt timestamp_ntz, airt double")
+    found = monthly_bias(hours, stations, ["airt"], 2)
+    assert "explode" not in plan_of(found, capsys)
+    assert sorted(found.collect()) == [(1, "airt", 2024, 5, 3, 5.0), (2, "airt", 2024, 5, 3, -4.0), (3, "airt", 2024, 5, 3, 2.0)]
