@@ -21,10 +21,9 @@ REASONS = ("missing", "not_collected", "out_of_range")
 ARCHIVE_COLUMNS = ("sta", "dt", "year", "day_of_year", "hour", *MEASURES, *REASONS)
 
 
-def hourly_records(records: DataFrame) -> DataFrame:
+def hourly_records(lines: DataFrame) -> DataFrame:
     """The first record of each station hour. A record with any measure after the fifth field is hourly by its shape alone."""
-    hourly = records.where(~ingest.is_rain_shape() & ingest.valid_keys_condition())
-    return ingest.first_per_key(hourly).where(ingest.on_the_hour_condition())
+    return ingest.parse_fields(ingest.first_hourly_lines(ingest.keyed_lines(lines), None))
 
 
 def archive_rows(hourly: DataFrame, calibrations: DataFrame, specs: Sequence[MeasureSpec]) -> DataFrame:

@@ -62,8 +62,9 @@ def fill_from_nearest(hours: DataFrame, stations: DataFrame, measures: Sequence[
             break
         asked = left.groupBy("sta", "dt").agg(F.collect_list("variable").alias("wanted")).join(nearest_stations(placed, first, first + step), "sta")
         values = F.array(*[F.struct(F.lit(m).alias("variable"), F.col(m).alias("value")) for m in measures])
-        given = hours.select(F.col("sta").alias("donor"), "dt", F.filter(values, lambda v: v["value"].isNotNull()).alias("values")).where(F.size("values") > 0)
-        offers = asked.join(given, ["donor", "dt"]).select("sta", "dt", "rank", "donor", F.inline(F.filter("values", lambda v: F.array_contains("wanted", v["variable"]))))
+        given = hours.select(F.col("sta").alias("donor"), "dt", *measures)
+        useful = F.filter(values, lambda v: v["value"].isNotNull() & F.array_contains("wanted", v["variable"]))
+        offers = asked.join(given, ["donor", "dt"]).select("sta", "dt", "rank", "donor", F.inline(useful))
         best = offers.groupBy("sta", "dt", "variable").agg(F.min_by(F.struct("donor", "value"), "rank").alias("best"))
         filled.append(materialize(best.select("sta", "dt", "variable", "best.donor", "best.value"), "filled"))
         left = left.join(filled[-1], ["sta", "dt", "variable"], "left_anti")

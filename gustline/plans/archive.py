@@ -26,9 +26,8 @@ def publish_hourly_archive(spark: SparkSession, tables_dir: str, years: Sequence
     name the blank measures: missing, not collected, or removed by the range check.
     """
     tables, store = TableSet(spark, tables_dir), Store.for_tables(spark, tables_dir)
-    lines = ingest.lines_of_year(tables.logger_lines, years)
-    records = materialize(ingest.dedup_exact(ingest.parse_logger_lines(lines)), "records")
-    rows = archive.archive_rows(archive.hourly_records(records), tables.calibrations, measure_specs(tables.measures))
+    lines = tables.logger_lines if years is None else ingest.lines_of_year(tables.logger_lines, years)
+    rows = archive.archive_rows(archive.hourly_records(lines), tables.calibrations, measure_specs(tables.measures))
     write_by_year(rows, store.path("hourly_archive"), years)
     return store.read("hourly_archive", years).select(*archive.ARCHIVE_COLUMNS)
 
