@@ -32,3 +32,9 @@ def test_stages_are_labelled_with_one_shuffle(spark):
     assert plan_of(staged).count("Exchange hashpartitioning") == 1
     found = {r.line_id: r.stage for r in staged.collect()}
     assert found == {0: "hourly", 2: "repeated", 3: "lost", 4: "rain", 5: "off_hour", 6: "lost", 7: "rain", 8: "rejected"}
+
+
+def test_rain_records_are_told_from_hours_by_their_text(spark):
+    texts = ["1,2024,1,1,0.2", "1,2024,1,1,0.2,,", "1,2024,1,1,0.2,NA,3", hour(1, 2024, 1, 100), "1,2024,1,1,0.2,-7.", "1,2024,1,1,0.2,1e999"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert [r[0] for r in lines.select(ingest.has_sixth_number(F.col("line"))).collect()] == [False, False, False, True, True, False]
