@@ -38,3 +38,10 @@ def test_rain_records_are_told_from_hours_by_their_text(spark):
     texts = ["1,2024,1,1,0.2", "1,2024,1,1,0.2,,", "1,2024,1,1,0.2,NA,3", hour(1, 2024, 1, 100), "1,2024,1,1,0.2,-7.", "1,2024,1,1,0.2,1e999"]
     lines = spark.createDataFrame([(t,) for t in texts], "line string")
     assert [r[0] for r in lines.select(ingest.has_sixth_number(F.col("line"))).collect()] == [False, False, False, True, True, False]
+
+
+def test_an_hour_meets_only_the_divisors_of_its_year(spark):
+    changes = [(1, "ppt", dt.date(2000 + k, 7, 1), float(k)) for k in range(1, 21)]
+    series = recalibration.yearly_series(spark.createDataFrame(changes, "station_id bigint, variable string, valid_from date, divisor double"), F.lit(2000), F.lit(2021))
+    found = {r.series_year: [d.divisor for d in r.series_ppt] for r in series.collect()}
+    assert found == {2000: [1.0], 2001: [1.0], **{2000 + k: [k - 1.0, float(k)] for k in range(2, 21)}, 2021: [20.0]}
