@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows whose windows are looked at in one go.
-ROWS = 2000
+#: Rows whose windows are looked at in one go: so few that the windows stay in a core's cache.
+ROWS = 256
 
 
-def medians(values: np.ndarray) -> np.ndarray:
-    """Medians along the second axis, NaN left out."""
-    ordered, n = np.sort(values, 1), (~np.isnan(values)).sum(1, keepdims=True)
-    low, high = (np.take_along_axis(ordered, np.maximum(k, 0), 1) for k in ((n - 1) // 2, np.minimum(n // 2, values.shape[1] - 1)))
-    return ((low + high) / 2)[:, 0]
+def medians(values: np.ndarray, axis: int = 1) -> np.ndarray:
+    """Medians along an axis, NaN left out."""
+    ordered, n = np.sort(values, axis), np.count_nonzero(~np.isnan(values), axis, keepdims=True)
+    low, high = (np.take_along_axis(ordered, np.maximum(k, 0), axis) for k in ((n - 1) // 2, np.minimum(n // 2, values.shape[axis] - 1)))
+    return ((low + high) / 2).squeeze(axis)
 
 
 def seasonal_outliers(qc: DataFrame, measures: Sequence[str], limit: float = 10.0, days: int = 15) -> DataFrame:
@@ -32,18 +32,23 @@ def seasonal_outliers(qc: DataFrame, measures: Sequence[str], limit: float = 10.
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("day")
         day = table.column("day").to_numpy()
-        values = np.stack([table.column(m).to_numpy().astype(float) for m in measures], 1)
+        values = np.stack([table.column(m).to_numpy().astype(float) for m in measures])
         first, end = np.searchsorted(day, day - days), np.searchsorted(day, day + days, "right")
         found = []
         for low in range(0, len(day), ROWS):
             own = slice(low, low + ROWS)
             at = first[own, None] + np.arange((end - first)[own].max())
-            near = np.where((at < end[own, None])[:, :, None], values[np.minimum(at, len(day) - 1)], np.nan)
-            middle = medians(near)
-            spread = medians(np.abs(near - middle[:, None]))
-            apart = np.round(np.abs(values[own] - middle) / np.where(spread > 0, spread, np.nan), 6)
-            row, column = np.nonzero(apart > limit)
-            cells = [pa.array(np.array(measures, object)[column], pa.string()), *(pa.array(x[row, column]) for x in (values[own], middle, apart))]
+            near = np.where(at < end[own, None], values[:, np.minimum(at, len(day) - 1)], np.nan)
+            middle = medians(near, 2)
+            off, apart = np.abs(near - middle[..., None]), np.abs(values[:, own] - middle)
+            # Half of a window must lie this near its median, or the spread is too large for the value to be listed.
+            reach = apart / limit * (1 + 1e-6) if limit > 0 else np.full_like(apart, np.inf)
+            column, row = np.nonzero(2 * np.count_nonzero(off <= reach[..., None], -1) >= np.count_nonzero(~np.isnan(near), -1))
+            spread = medians(off[column, row])
+            scores = np.round(apart[column, row] / np.where(spread > 0, spread, np.nan), 6)
+            listed = scores > limit
+            column, row, scores = column[listed], row[listed], scores[listed]
+            cells = [pa.array(np.array(measures, object)[column], pa.string()), *(pa.array(x) for x in (values[column, low + row], middle[column, row], scores))]
             keys = table.select(["sta", "dt"]).take(pa.array(low + row))
             found.append(pa.table([*keys.columns, *cells], names))
         return pa.concat_tables(found)

@@ -45,3 +45,21 @@ def test_an_hour_meets_only_the_divisors_of_its_year(spark):
     series = recalibration.yearly_series(spark.createDataFrame(changes, "station_id bigint, variable string, valid_from date, divisor double"), F.lit(2000), F.lit(2021))
     found = {r.series_year: [d.divisor for d in r.series_ppt] for r in series.collect()}
     assert found == {2000: [1.0], 2001: [1.0], **{2000 + k: [k - 1.0, float(k)] for k in range(2, 21)}, 2021: [20.0]}
+
+
+def test_outliers_of_a_long_series_are_those_of_each_window(spark):
+    days, rng = 600, np.random.default_rng(5)
+    values = np.round(rng.normal(10, 1, days), 1)
+    values[::37] += 30
+    first = dt.date(2022, 1, 1)
+    rows = [(1, dt.datetime.combine(first + dt.timedelta(k), dt.time(5)), first + dt.timedelta(k), 5, float(v)) for k, v in enumerate(values)]
+    found = outliers.seasonal_outliers(spark.createDataFrame(rows, "sta bigint, dt timestamp_ntz, date date, hour int, airt double"), ["airt"]).collect()
+    expected = {}
+    for k, value in enumerate(values):
+        window = values[max(0, k - 15) : k + 16]
+        middle = np.median(window)
+        spread = np.median(np.abs(window - middle))
+        if spread > 0 and round(abs(value - middle) / spread, 6) > 10:
+            expected[rows[k][1]] = (value, middle)
+    assert {r.dt: (r.value, r.median) for r in found} == expected and len(expected) > 10
+    assert outliers.medians(np.array([[[1.0, 2.0, np.nan], [5.0, 1.0, 3.0]]]), 2).tolist() == [[1.5, 3.0]]
