@@ -63,3 +63,15 @@ def test_outliers_of_a_long_series_are_those_of_each_window(spark):
             expected[rows[k][1]] = (value, middle)
     assert {r.dt: (r.value, r.median) for r in found} == expected and len(expected) > 10
     assert outliers.medians(np.array([[[1.0, 2.0, np.nan], [5.0, 1.0, 3.0]]]), 2).tolist() == [[1.5, 3.0]]
+
+
+def test_noted_values_leave_the_table_without_a_shuffle(spark):
+    """The notes are made up for the test."""
+    start = dt.datetime(2024, 1, 31, 22)
+    hours = spark.range(5).select(F.lit(1).cast("bigint").alias("sta"), (F.lit(start) + F.make_dt_interval(hours=F.col("id").cast("int"))).cast("timestamp_ntz").alias("dt"), *[F.lit(1.0).alias(m) for m in MEASURES])
+    bad = [(7, 1, "ppt", start, dt.datetime(2024, 2, 1, 0)), (8, 1, "ppt", dt.datetime(2024, 2, 1, 0), dt.datetime(2024, 2, 1, 0)), (9, 1, "ppt", dt.datetime(2024, 2, 1, 2), start)]
+    noted = notes.with_notes(hours, spark.createDataFrame(bad, "note_id bigint, sta bigint, variable string, start_dt timestamp_ntz, end_dt timestamp_ntz")).persist()
+    assert [r.note_ids for r in notes.noted_values(noted).orderBy("dt").collect()] == [[7], [7], [7, 8]]
+    cleaned = notes.without_values(noted, ["ppt"])
+    assert "Exchange" not in plan_of(cleaned).split("InMemoryRelation")[0]
+    assert [(r.ppt, r.maxw) for r in cleaned.orderBy("dt").collect()] == [(None, 1.0)] * 3 + [(1.0, 1.0)] * 2
