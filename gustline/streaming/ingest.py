@@ -49,7 +49,7 @@ UNDATED_PARTS = 16
 
 def with_partition_keys(lines: DataFrame) -> DataFrame:
     """Raw lines plus the record's year and day (null when not whole), read from fields 2 and 3 only."""
-    fields = F.split(F.col("line"), ",", -1)
+    fields = F.split(F.col("line"), ",", 4)
     x2 = parse_number(F.try_element_at(fields, F.lit(2)))
     x3 = parse_number(F.try_element_at(fields, F.lit(3)))
     return lines.select(
@@ -95,8 +95,10 @@ class HourlyIngest:
         routed = with_partition_keys(batch)
         undated = F.when(F.col("year_key").isNull() | F.col("day_key").isNull(), F.col("line_id") % UNDATED_PARTS)
         dealt = spread_by(routed.withColumn("undated_part", undated), *PARTITION_KEYS, "undated_part").drop("undated_part")
-        dealt.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.tables.lines)
-        touched = routed.select(*PARTITION_KEYS).distinct().collect()
+        found = Observation()
+        seen = dealt.observe(found, F.collect_set(F.struct(*PARTITION_KEYS)).alias("days"))
+        seen.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.tables.lines)
+        touched = found.get["days"]
         if not touched:
             return
         stored = self.spark.read.parquet(self.tables.lines).where(_any_day(touched))
